@@ -138,3 +138,56 @@ def cell_time_window_query(
     """Watched cells' sightings in a time window; a record appears once per match."""
     sightings = rec.time_range_filter(read_store(spark, table_path(tables_dir, "sightings")), *window_ms)
     return rec.watchlist_join(sightings, _watchlist(spark, tables_dir, list_name), semi=True)
+
+
+# -- reference SQL (DuckDB, tables as views under their own names) ------------
+
+#: Inner join of the store with list g4-corridor: one row per (record, entry) pair.
+WATCHLIST_EXTRACT_SQL = """
+SELECT s.cgi, s."lastTime", s.phone
+FROM sightings s JOIN cell_watchlist w ON s.cgi = w.cgi
+WHERE w.list_name = 'g4-corridor'
+"""
+
+WATCHLIST_SEMI_EXTRACT_SQL = """
+SELECT s.cgi, s."lastTime", s.phone FROM sightings s
+WHERE s.cgi IN (SELECT cgi FROM cell_watchlist WHERE list_name = 'g4-corridor' AND cgi IS NOT NULL)
+"""
+
+EXTRACT_APPENDED_TWICE_SQL = f"""
+SELECT * FROM ({WATCHLIST_EXTRACT_SQL}) UNION ALL SELECT * FROM ({WATCHLIST_EXTRACT_SQL})
+"""
+
+FORMATTED_EXTRACT_LINES_SQL = f"""
+SELECT coalesce(phone, 'null') || ', ' || coalesce(CAST("lastTime" AS VARCHAR), 'null') AS value
+FROM ({WATCHLIST_EXTRACT_SQL})
+"""
+
+THRESHOLD_EXPORT_LINES_SQL = """
+SELECT coalesce(phone, 'null') || ', ' || CAST("lastTime" AS VARCHAR) AS value
+FROM sightings WHERE "lastTime" > 1709856000000
+"""
+
+PHONE_RANGE_RECORDS_SQL = """
+SELECT cgi, "lastTime", phone FROM sightings
+WHERE phone = '10900000001' AND "lastTime" >= 1709683200000 AND "lastTime" < 1709856000000
+"""
+
+WATCHED_CELLS_WINDOW_SQL = """
+SELECT cgi, "lastTime", phone FROM sightings
+WHERE "lastTime" >= 1709683200000 AND "lastTime" < 1709704800000
+  AND cgi IN (SELECT cgi FROM cell_watchlist WHERE list_name = 'g4-corridor' AND cgi IS NOT NULL)
+"""
+
+def _ingest_then_extract_sql() -> str:
+    from cellsight.plans.signal_jobs import INGESTED_RECORDS_SQL
+
+    return f"""
+SELECT r.cgi, r."lastTime", r.phone
+FROM ({INGESTED_RECORDS_SQL}) r JOIN cell_watchlist w ON r.cgi = w.cgi
+WHERE w.list_name = 'g4-corridor'
+"""
+
+
+#: Ingested raw log joined with list g4-corridor (inner-join semantics).
+INGEST_THEN_EXTRACT_SQL = _ingest_then_extract_sql()

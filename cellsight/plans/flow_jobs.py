@@ -91,3 +91,99 @@ def watchlist_cleanup(spark: SparkSession, d: str) -> DataFrame:
 
 def watchlist_from_roads(spark: SparkSession, d: str, roads=DEFAULT_ROADS) -> DataFrame:
     return quality.watchlist_from_roads(_cells(spark, d), roads)
+
+
+# -- reference SQL (DuckDB, tables as views under their own names) ------------
+
+def _win(col: str, size: int) -> str:
+    return f'({col} - ((({col} % {size}) + {size}) % {size}))'
+
+
+CELL_20MIN_COUNTS_SQL = f"""
+SELECT cgi, {_win('"lastTime"', 1200000)} AS window_start, count(*) AS records, count(DISTINCT phone) AS phones
+FROM sightings WHERE cgi IS NOT NULL AND "lastTime" IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_HOUR_COUNTS_SQL = f"""
+SELECT cgi, {_win('"lastTime"', 1200000)} - k * 1200000 AS window_start, count(*) AS records,
+       count(DISTINCT phone) AS phones
+FROM sightings, (VALUES (0), (1), (2)) AS ks(k)
+WHERE cgi IS NOT NULL AND "lastTime" IS NOT NULL GROUP BY ALL
+"""
+
+CELL_DAILY_VISITORS_SQL = """
+SELECT cgi, CAST(make_timestamp("lastTime" * 1000) AS DATE) AS day, count(*) AS records,
+       count(DISTINCT phone) AS phones
+FROM sightings WHERE cgi IS NOT NULL AND "lastTime" IS NOT NULL GROUP BY ALL
+"""
+
+ROAD_20MIN_FLOW_SQL = f"""
+SELECT c.road_code, {_win('s."lastTime"', 1200000)} AS window_start, count(*) AS records,
+       count(DISTINCT s.phone) AS phones
+FROM sightings s JOIN cell_sites c ON s.cgi = c.cgi
+WHERE c.road_code IS NOT NULL AND s."lastTime" IS NOT NULL GROUP BY ALL
+"""
+
+WATCHLIST_20MIN_FLOW_SQL = f"""
+SELECT w.list_name, {_win('s."lastTime"', 1200000)} AS window_start, count(*) AS records,
+       count(DISTINCT s.phone) AS phones
+FROM sightings s JOIN (SELECT DISTINCT list_name, cgi FROM cell_watchlist WHERE cgi IS NOT NULL) w ON s.cgi = w.cgi
+WHERE s."lastTime" IS NOT NULL GROUP BY ALL
+"""
+
+TOP_CELLS_BY_VISITORS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, cgi, phones FROM (
+  SELECT cgi, phones, row_number() OVER (ORDER BY phones DESC, cgi) AS rank
+  FROM (SELECT cgi, count(DISTINCT phone) AS phones FROM sightings WHERE cgi IS NOT NULL GROUP BY cgi))
+WHERE rank <= 20
+"""
+
+PEAK_WINDOW_PER_CELL_SQL = f"""
+SELECT cgi, window_start, phones FROM (
+  SELECT *, row_number() OVER (PARTITION BY cgi ORDER BY phones DESC, window_start) AS r FROM ({CELL_20MIN_COUNTS_SQL}))
+WHERE r = 1
+"""
+
+RECORDS_PER_PHONE_SQL = """
+SELECT phone, count(*) AS records, count(DISTINCT cgi) AS cells, min("lastTime") AS first_time,
+       max("lastTime") AS last_time
+FROM sightings WHERE phone IS NOT NULL GROUP BY phone
+"""
+
+LATEST_CELL_PER_PHONE_SQL = """
+SELECT phone, cgi, "lastTime" FROM (
+  SELECT *, row_number() OVER (PARTITION BY phone ORDER BY "lastTime" DESC, cgi) AS r FROM sightings
+  WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL)
+WHERE r = 1
+"""
+
+SILENT_WATCH_CELLS_SQL = """
+WITH watched AS (SELECT DISTINCT cgi FROM cell_watchlist WHERE cgi IS NOT NULL),
+grid AS (SELECT cgi, w AS window_start FROM watched, range(1709510400000, 1710115200000, 1200000) t(w))
+SELECT g.cgi, g.window_start FROM grid g
+WHERE NOT EXISTS (SELECT 1 FROM sightings s WHERE s.cgi = g.cgi
+                  AND s."lastTime" >= g.window_start AND s."lastTime" < g.window_start + 1200000)
+"""
+
+CELL_CATALOG_CHECKS_SQL = """
+SELECT cgi, 'no_position' AS issue FROM cell_sites WHERE lat IS NULL OR lon IS NULL
+UNION ALL SELECT cgi, 'zero_position' FROM cell_sites WHERE lat = 0 AND lon = 0
+UNION ALL SELECT cgi, 'id_mismatch' FROM cell_sites
+  WHERE cgi <> CAST(enb_id AS VARCHAR) || '-' || CAST(sector AS VARCHAR)
+UNION ALL SELECT cgi, 'unknown_status' FROM cell_sites
+  WHERE status IS NULL OR lower(trim(status)) NOT IN ('active', 'retired', 'planned')
+UNION ALL SELECT cgi, 'road_without_km' FROM cell_sites WHERE road_code IS NOT NULL AND km_marker IS NULL
+"""
+
+WATCHLIST_CLEANUP_SQL = """
+SELECT e.list_name, e.cgi, e.entries, e.first_added,
+       EXISTS (SELECT 1 FROM cell_sites c WHERE c.cgi = e.cgi) AS in_catalog
+FROM (SELECT lower(trim(list_name)) AS list_name, trim(cgi, ' ' || chr(9)) AS cgi,
+             count(*) AS entries, min(added_at) AS first_added
+      FROM cell_watchlist WHERE cgi IS NOT NULL GROUP BY 1, 2) e
+"""
+
+WATCHLIST_FROM_ROADS_SQL = """
+SELECT lower(road_code) || '-corridor' AS list_name, cgi, km_marker FROM cell_sites
+WHERE road_code IN ('G4', 'S21') AND lower(trim(status)) = 'active'
+"""

@@ -81,3 +81,88 @@ def residency_classifier(spark: SparkSession, d: str) -> DataFrame:
 
 def cell_visitor_clusters(spark: SparkSession, d: str) -> DataFrame:
     return ml.cell_visitor_clusters(read_table(spark, d, "observations"), _s(spark, d))
+
+
+# -- reference SQL (DuckDB, tables as views under their own names) ------------
+
+#: Each phone's ordered sequence with the previous row.
+_SEQUENCE_SQL = """
+SELECT phone, cgi, "lastTime",
+       lag(cgi) OVER (PARTITION BY phone ORDER BY "lastTime", cgi) AS prev_cgi,
+       lag("lastTime") OVER (PARTITION BY phone ORDER BY "lastTime", cgi) AS prev_time
+FROM (SELECT DISTINCT phone, cgi, "lastTime" FROM sightings
+      WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL)
+"""
+
+PHONE_TRAJECTORY_SQL = f"""
+SELECT phone, CAST(visit_no AS INTEGER) AS visit_no, min(cgi) AS cgi, min("lastTime") AS first_time,
+       max("lastTime") AS last_time, count(*) AS sightings
+FROM (SELECT *, sum(CASE WHEN prev_cgi IS NULL OR prev_cgi <> cgi THEN 1 ELSE 0 END)
+                OVER (PARTITION BY phone ORDER BY "lastTime", cgi ROWS UNBOUNDED PRECEDING) AS visit_no
+      FROM ({_SEQUENCE_SQL}))
+GROUP BY phone, visit_no
+"""
+
+CELL_TRANSITIONS_SQL = f"""
+SELECT prev_cgi AS from_cgi, cgi AS to_cgi, count(*) AS moves, count(DISTINCT phone) AS phones
+FROM ({_SEQUENCE_SQL})
+WHERE prev_cgi IS NOT NULL AND prev_cgi <> cgi AND "lastTime" - prev_time <= 1800000
+GROUP BY 1, 2
+"""
+
+DWELL_PER_CELL_SQL = f"""
+SELECT cgi, count(*) AS visits, CAST(sum(dwell) AS BIGINT) AS total_dwell_ms, max(dwell) AS max_dwell_ms,
+       max(dwell) FILTER (WHERE r = (n + 1) // 2) AS median_dwell_ms
+FROM (SELECT cgi, dwell, row_number() OVER (PARTITION BY cgi ORDER BY dwell) AS r,
+             count(*) OVER (PARTITION BY cgi) AS n
+      FROM (SELECT cgi, last_time - first_time AS dwell FROM ({PHONE_TRAJECTORY_SQL})))
+GROUP BY cgi
+"""
+
+SEGMENT_TRAVEL_TIMES_SQL = f"""
+SELECT road_code, from_cgi, to_cgi, count(*) AS moves, min(gap) AS min_ms,
+       max(gap) FILTER (WHERE r = (n + 1) // 2) AS median_ms, max(gap) AS max_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY road_code, from_cgi, to_cgi ORDER BY gap) AS r,
+             count(*) OVER (PARTITION BY road_code, from_cgi, to_cgi) AS n
+      FROM (SELECT a.road_code, q.prev_cgi AS from_cgi, q.cgi AS to_cgi, q."lastTime" - q.prev_time AS gap
+            FROM ({_SEQUENCE_SQL}) q
+            JOIN cell_sites a ON a.cgi = q.prev_cgi JOIN cell_sites b ON b.cgi = q.cgi
+            WHERE q.prev_cgi IS NOT NULL AND q.prev_cgi <> q.cgi AND q."lastTime" - q.prev_time <= 7200000
+              AND a.road_code IS NOT NULL AND a.road_code = b.road_code))
+GROUP BY road_code, from_cgi, to_cgi
+"""
+
+HIGHWAY_TRIPS_SQL = """
+WITH rows AS (
+  SELECT DISTINCT s.phone, c.road_code, s.cgi, s."lastTime"
+  FROM sightings s JOIN cell_sites c ON s.cgi = c.cgi
+  WHERE s.phone IS NOT NULL AND s."lastTime" IS NOT NULL AND c.road_code IS NOT NULL),
+flagged AS (
+  SELECT *, CASE WHEN lag("lastTime") OVER w IS NULL OR "lastTime" - lag("lastTime") OVER w > 1800000
+                 THEN 1 ELSE 0 END AS new_trip
+  FROM rows WINDOW w AS (PARTITION BY phone, road_code ORDER BY "lastTime", cgi)),
+numbered AS (
+  SELECT *, sum(new_trip) OVER (PARTITION BY phone, road_code ORDER BY "lastTime", cgi ROWS UNBOUNDED PRECEDING) AS trip
+  FROM flagged),
+trips AS (
+  SELECT phone, road_code, min("lastTime") AS trip_start, max("lastTime") AS trip_end,
+         arg_min(cgi, ("lastTime", cgi)) AS entry_cgi, arg_max(cgi, ("lastTime", cgi)) AS exit_cgi,
+         count(*) AS sightings
+  FROM numbered GROUP BY phone, road_code, trip)
+SELECT t.phone, t.road_code, t.trip_start, t.trip_end, t.entry_cgi, t.exit_cgi, t.sightings,
+       abs(x.km_marker - e.km_marker) AS km
+FROM trips t JOIN cell_sites e ON e.cgi = t.entry_cgi JOIN cell_sites x ON x.cgi = t.exit_cgi
+"""
+
+ROAD_OD_MATRIX_SQL = f"""
+SELECT road_code, entry_cgi, exit_cgi, count(*) AS trips, count(DISTINCT phone) AS phones
+FROM ({HIGHWAY_TRIPS_SQL}) GROUP BY 1, 2, 3
+"""
+
+COMPANION_PHONES_SQL = """
+WITH s AS (SELECT DISTINCT cgi, phone, "lastTime" FROM sightings
+           WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL)
+SELECT a.phone AS phone_a, b.phone AS phone_b, count(DISTINCT a.cgi) AS cells
+FROM s a JOIN s b ON a.cgi = b.cgi AND a.phone < b.phone AND abs(a."lastTime" - b."lastTime") <= 60000
+GROUP BY 1, 2 HAVING count(DISTINCT a.cgi) >= 3
+"""

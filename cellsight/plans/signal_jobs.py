@@ -89,3 +89,88 @@ def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_resent_lines(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
     return line_ops.distinct_kept_lines(parse_lines(_signal_log(spark, tables_dir).select("value"), zone))
+
+
+# -- reference SQL (DuckDB, tables as views under their own names) ------------
+# Each statement states what the job above returns, computed independently of
+# the Spark expressions, for tests that compare the two.
+
+#: Every raw line with its record or reject reason.
+PARSED_LINES_SQL = r"""
+SELECT file_name, line_no, value,
+       CASE WHEN reason IS NULL THEN fields[11] END AS cgi,
+       CASE WHEN reason IS NULL THEN ms END AS "lastTime",
+       CASE WHEN reason IS NULL THEN fields[2] END AS phone,
+       reason
+FROM (
+  SELECT *,
+         CASE WHEN n < 11 THEN 'too_few_fields' WHEN p.y = '' THEN 'bad_time' END AS reason,
+         CASE WHEN n >= 11 AND p.y <> '' THEN
+           epoch_ms(make_date(TRY_CAST(p.y AS INTEGER), 1, 1) + to_months(TRY_CAST(p.mo AS INTEGER) - 1))
+           + (TRY_CAST(p.d AS BIGINT) - 1) * 86400000 + TRY_CAST(p.h AS BIGINT) * 3600000
+           + TRY_CAST(p.mi AS BIGINT) * 60000 + TRY_CAST(p.s AS BIGINT) * 1000
+         END AS ms
+  FROM (
+    SELECT *, len(fields) AS n,
+           regexp_extract(CASE WHEN len(fields) >= 11 THEN fields[10] ELSE '' END,
+             '^[ \t]*([0-9]{4})-[ \t]*([0-9]{1,4})-[ \t]*([0-9]{1,4}) [ \t]*([0-9]{1,4}):[ \t]*([0-9]{1,4}):[ \t]*([0-9]{1,4})(?:[^0-9]|$)',
+             ['y', 'mo', 'd', 'h', 'mi', 's']) AS p
+    FROM (SELECT file_name, line_no, value,
+                 string_split(regexp_replace(value, ',+$', ''), ',') AS fields
+          FROM signal_log)
+  )
+)
+"""
+
+PARSE_SIGNAL_LINES_SQL = f"""
+SELECT file_name, line_no, cgi, "lastTime", phone, reason FROM ({PARSED_LINES_SQL})
+"""
+
+#: Records as the cell-partitioned store returns them: an empty cell reads back as null.
+INGESTED_RECORDS_SQL = f"""
+SELECT NULLIF(cgi, '') AS cgi, "lastTime", phone FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINED_LINES_SQL = f"""
+SELECT file_name, line_no, value, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+REJECT_COUNTS_PER_FILE_SQL = f"""
+SELECT file_name,
+       count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS kept,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+       min("lastTime") FILTER (WHERE reason IS NULL) AS min_time,
+       max("lastTime") FILTER (WHERE reason IS NULL) AS max_time
+FROM ({PARSED_LINES_SQL}) GROUP BY file_name
+"""
+
+ONE_PHONE_COUNT_SQL = f"""
+SELECT '10900000001' AS phone, count(*) FILTER (WHERE phone = '10900000001') AS records
+FROM ({PARSED_LINES_SQL}) WHERE file_name LIKE 'data%.json' AND reason IS NULL
+"""
+
+PHONE_COUNTS_SQL = f"""
+SELECT phone, count(*) AS records
+FROM ({PARSED_LINES_SQL}) WHERE file_name LIKE 'data%.json' AND reason IS NULL GROUP BY phone
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT file_name, window_start, count(*) AS kept,
+       count(*) FILTER (WHERE window_start - "lastTime" > 3600000) AS late,
+       max(window_start - "lastTime") AS max_lateness_ms
+FROM (SELECT *, epoch_ms(strptime(regexp_extract(file_name, '([0-9]{{12}})\\.json$', 1), '%Y%m%d%H%M')) AS window_start
+      FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL)
+GROUP BY file_name, window_start
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT value, count(*) AS copies, count(DISTINCT file_name) AS files, min(file_name) AS first_file
+FROM signal_log WHERE value <> '' GROUP BY value HAVING count(*) >= 2
+"""
+
+DISTINCT_KEPT_LINES_SQL = f"""
+SELECT cgi, "lastTime", phone FROM (
+  SELECT DISTINCT value, cgi, "lastTime", phone FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL)
+"""
