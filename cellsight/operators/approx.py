@@ -7,28 +7,39 @@ from pyspark.sql import functions as F
 
 from cellsight.functions.timewin import TWENTY_MINUTES_MS, window_start
 
-#: Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-#: 1% keeps the mean error well under 2%; small cells are counted almost exactly.
-DEFAULT_RSD = 0.01
+#: log2 of the number of buckets of the distinct-count sketches (Apache
+#: DataSketches HLL). 14 gives about 0.8% relative standard error on large
+#: groups; small groups stay in the sketch's exact list mode, so a cell with a
+#: handful of phones is counted exactly. A sketch never exceeds 16 KB.
+DEFAULT_LG_K = 14
 
 
-def approx_distinct_phones_per_cell(sightings: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = DEFAULT_LG_K) -> F.Column:
+    """Mergeable distinct-count estimate of string ``col`` (nulls ignored).
+
+    The sketch skips empty strings, so every value gets a one-character
+    prefix first; the mapping stays one-to-one and ``""`` counts as a value.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col)), lg_k)).cast("double")
+
+
+def approx_distinct_phones_per_cell(sightings: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     return (
         sightings.where(F.col("cgi").isNotNull())
         .groupBy("cgi")
-        .agg(F.approx_count_distinct("phone", rsd).cast("double").alias("phones_estimate"))
+        .agg(distinct_estimate("phone", lg_k).alias("phones_estimate"))
     )
 
 
 def approx_road_window_phones(
-    sightings: DataFrame, cells: DataFrame, size_ms: int = TWENTY_MINUTES_MS, rsd: float = DEFAULT_RSD
+    sightings: DataFrame, cells: DataFrame, size_ms: int = TWENTY_MINUTES_MS, lg_k: int = DEFAULT_LG_K
 ) -> DataFrame:
     road_cells = cells.where(F.col("road_code").isNotNull()).select("cgi", "road_code")
     rows = sightings.where(F.col("lastTime").isNotNull()).join(road_cells, "cgi")
     rows = rows.withColumn("window_start", window_start(F.col("lastTime"), size_ms))
     return rows.groupBy("road_code", "window_start").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("phone", rsd).cast("double").alias("phones_estimate"),
+        distinct_estimate("phone", lg_k).alias("phones_estimate"),
     )
 
 

@@ -25,3 +25,8 @@ def spark():
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
+
+
+@pytest.fixture(scope="session", params=["odd", "sf0.01"])
+def tables(request):
+    return f"{data_root()}/{request.param}"
