@@ -45,19 +45,11 @@ MS_PER_DAY = 86_400_000
 
 def split_fields(value: Column) -> Column:
     """Split at every comma and drop the empty fields at the end."""
-    return F.split(F.regexp_replace(value, r",+\z", ""), ",")
+    return F.split(F.rtrim(value, F.lit(",")), ",")
 
 
-def lenient_epoch_millis(time_text: Column, zone: str = "UTC") -> Column:
-    """Epoch milliseconds of a lenient ``yyyy-MM-dd HH:mm:ss`` prefix, or null.
-
-    The value is 1 January of the year, plus ``month - 1`` months, plus
-    ``day - 1`` days, hours, minutes and seconds, read as wall-clock time in
-    ``zone``. One regular expression finds the prefix; a second, trivial one
-    pulls out its six numbers.
-    """
-    matched = F.regexp_extract(time_text, TIME_PATTERN, 0)
-    parts = F.regexp_extract_all(matched, F.lit("[0-9]+"), 0)
+def _epoch_millis(parts: Column, zone: str) -> Column:
+    """Epoch milliseconds of six numeric strings: year, month, day, hour, minute, second."""
 
     def part(i: int) -> Column:
         return F.get(parts, i).cast("long")
@@ -72,7 +64,23 @@ def lenient_epoch_millis(time_text: Column, zone: str = "UTC") -> Column:
     )
     if zone.upper() not in ("UTC", "Z", "ETC/UTC", "GMT"):
         wall_ms = F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_ms), zone))
-    return F.when(matched != "", wall_ms)
+    return wall_ms
+
+
+def _time_numbers(matched: Column) -> Column:
+    """The six numbers of a matched time prefix, without a second regular expression."""
+    return F.split(F.trim(F.translate(matched, "-:\t", "   ")), " +")
+
+
+def lenient_epoch_millis(time_text: Column, zone: str = "UTC") -> Column:
+    """Epoch milliseconds of a lenient ``yyyy-MM-dd HH:mm:ss`` prefix, or null.
+
+    The value is 1 January of the year, plus ``month - 1`` months, plus
+    ``day - 1`` days, hours, minutes and seconds, read as wall-clock time in
+    ``zone``.
+    """
+    matched = F.regexp_extract(time_text, TIME_PATTERN, 0)
+    return F.when(matched != "", _epoch_millis(_time_numbers(matched), zone))
 
 
 def parse_lines(lines: DataFrame, zone: str = "UTC", value_col: str = "value") -> DataFrame:
@@ -80,27 +88,72 @@ def parse_lines(lines: DataFrame, zone: str = "UTC", value_col: str = "value") -
 
     Kept lines have a null ``reason``; rejected lines have a reason and null
     record columns. The input columns are kept in front.
+
+    The work is staged so that each intermediate value (the field array,
+    the matched time text, its numbers) is its own projected column that
+    later steps reference: the optimizer keeps a projection separate rather
+    than copy an expensive expression into several consumers, so the split
+    and the regular expression run once per line.
     """
-    fields = split_fields(F.col(value_col))
-    staged = lines.withColumn("_fields", fields).withColumn("_n", F.size("_fields"))
-    staged = staged.withColumn(
-        "_ms",
-        F.when(F.col("_n") >= MIN_FIELDS, lenient_epoch_millis(F.get("_fields", TIME_FIELD), zone)),
+    cols = [F.col(c) for c in lines.columns]
+    staged = lines.select(*cols, split_fields(F.col(value_col)).alias("_fields"))
+    staged = staged.select(
+        *cols,
+        F.size("_fields").alias("_n"),
+        F.get("_fields", PHONE_FIELD).alias("_phone"),
+        F.get("_fields", TIME_FIELD).alias("_time"),
+        F.get("_fields", CELL_FIELD).alias("_cell"),
     )
-    reason = (
-        F.when(F.col("_n") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
-        .when(F.col("_ms").isNull(), F.lit(BAD_TIME))
+    staged = staged.select(
+        *cols, "_n", "_phone", "_cell",
+        F.when(F.col("_n") >= MIN_FIELDS, F.regexp_extract("_time", TIME_PATTERN, 0)).alias("_matched"),
     )
-    kept = reason.isNull()
+    staged = staged.select(
+        *cols, "_n", "_phone", "_cell", "_matched",
+        F.when(F.col("_matched") != "", _time_numbers(F.col("_matched"))).alias("_numbers"),
+    )
+    staged = staged.select(
+        *cols, "_phone", "_cell",
+        (
+            F.when(F.col("_n") < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
+            .when(F.col("_matched") == "", F.lit(BAD_TIME))
+        ).alias("reason"),
+        _epoch_millis(F.col("_numbers"), zone).alias("_ms"),
+    )
+    kept = F.col("reason").isNull()
     return staged.select(
-        *[F.col(c) for c in lines.columns],
-        F.when(kept, F.get("_fields", CELL_FIELD)).alias("cgi"),
+        *cols,
+        F.when(kept, F.col("_cell")).alias("cgi"),
         F.when(kept, F.col("_ms")).alias("lastTime"),
-        F.when(kept, F.get("_fields", PHONE_FIELD)).alias("phone"),
-        reason.alias("reason"),
+        F.when(kept, F.col("_phone")).alias("phone"),
+        "reason",
     )
 
 
+def rows_where(parsed: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed`` meeting ``condition`` (a function of a struct of ``columns``).
+
+    Expressed as a generator that emits zero or one row per line rather than
+    a filter: the optimizer pushes filters below projections by copying the
+    projected expressions into the filter, which would run the whole parse
+    twice per line; a generator stays on top of the parse.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.filter(F.array(row), condition)))
+
+
 def kept_records(parsed: DataFrame) -> DataFrame:
     """Records of the lines that parsed, in ``cgi, lastTime, phone`` order."""
-    return parsed.where(F.col("reason").isNull()).select("cgi", "lastTime", "phone")
+    return rows_where(parsed, lambda r: r["reason"].isNull(), ["cgi", "lastTime", "phone", "reason"]).select(
+        "cgi", "lastTime", "phone"
+    )
+
+
+def kept_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of the kept lines."""
+    return rows_where(parsed, lambda r: r["reason"].isNull(), [*columns, "reason"]).select(*columns)
+
+
+def rejected_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns (and ``reason``) of the rejected lines."""
+    return rows_where(parsed, lambda r: r["reason"].isNotNull(), [*columns, "reason"]).select(*columns, "reason")

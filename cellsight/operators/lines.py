@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellsight.functions.parsing import kept_rows
 from cellsight.schemas import BAD_TIME, KEPT, TOO_FEW_FIELDS
 
 #: Delivered file names end in a 12-digit ``yyyyMMddHHmm`` window start before ``.json``.
@@ -54,7 +55,7 @@ def file_window_start(file_name) -> F.Column:
 
 def late_arrivals(parsed: DataFrame, late_after_ms: int = 3_600_000) -> DataFrame:
     """Per file: kept lines, lines older than the file window by over ``late_after_ms``."""
-    kept = parsed.where(F.col("reason").isNull())
+    kept = kept_rows(parsed, ["file_name", "lastTime"])
     with_window = kept.withColumn("window_start", file_window_start(F.col("file_name")))
     lateness = F.col("window_start") - F.col("lastTime")
     return with_window.groupBy("file_name", "window_start").agg(
@@ -80,7 +81,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def distinct_kept_lines(parsed: DataFrame) -> DataFrame:
     """One record per distinct kept line value (resends and repeats dropped)."""
-    kept = parsed.where(F.col("reason").isNull()).select("value", "cgi", "lastTime", "phone")
+    kept = kept_rows(parsed, ["value", "cgi", "lastTime", "phone"])
     return kept.dropDuplicates(["value"]).select("cgi", "lastTime", "phone")
 
 

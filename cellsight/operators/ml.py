@@ -7,11 +7,9 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,23 +58,37 @@ def is_holdout(phone_col) -> F.Column:
     return F.substring(phone_col, -1, 1).isin("0", "5")
 
 
+def _scaled(cols: list[str], mean: list[float] | None, std: list[float]) -> list[F.Column]:
+    out = []
+    for c, i in zip(cols, range(len(cols))):
+        centred = F.col(c) - F.lit(mean[i]) if mean is not None else F.col(c)
+        out.append(centred / F.lit(std[i]) if std[i] > 0 else F.lit(0.0))
+    return out
+
+
 def residency_classifier(sightings: DataFrame, observations: DataFrame, cells: DataFrame) -> DataFrame:
-    """Train on labelled phones outside the holdout; score the labelled holdout phones."""
+    """Train on labelled phones outside the holdout; score the labelled holdout phones.
+
+    Training is distributed (Spark ML). Scoring applies the fitted
+    coefficients as an ordinary column expression, so tasks carry a dozen
+    numbers instead of a serialized model and stay in generated code.
+    """
     labels = residency_labels(observations)
     data = phone_features(sightings, observations, cells).join(labels, "phone")
     data = data.withColumn("y", F.col("label").cast("double"))
     train = data.where(~is_holdout(F.col("phone")))
     test = data.where(is_holdout(F.col("phone")))
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.01),
-        ]
+    assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="raw").transform(train)
+    scaler = StandardScaler(inputCol="raw", outputCol="features").fit(assembled)
+    model = LogisticRegression(featuresCol="features", labelCol="y", maxIter=50, regParam=0.01).fit(
+        scaler.transform(assembled)
     )
-    model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select("phone", "label", vector_to_array("probability")[1].alias("score"))
+    weights = model.coefficients.toArray().tolist()
+    margin = F.lit(float(model.intercept))
+    for w, x in zip(weights, _scaled(FEATURE_COLUMNS, None, scaler.std.toArray().tolist())):
+        margin = margin + F.lit(float(w)) * x
+    score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+    return test.select("phone", "label", score.alias("score"))
 
 
 def cell_profiles(observations: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -102,14 +114,21 @@ PROFILE_COLUMNS = [
 
 
 def cell_visitor_clusters(observations: DataFrame, sightings: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """k-means clusters of cells by visitor make-up; returns the profile and ``cluster``."""
+    """k-means clusters of cells by visitor make-up; returns the profile and ``cluster``.
+
+    k-means trains distributed; each cell is then assigned to its nearest
+    centre with plain column arithmetic.
+    """
     profiles = cell_profiles(observations, sightings)
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
-        ]
-    )
-    model = pipeline.fit(profiles)
-    return model.transform(profiles).select("cgi", F.col("cluster").cast("int").alias("cluster"), *PROFILE_COLUMNS)
+    assembled = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="raw").transform(profiles)
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled)
+    model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed).fit(scaler.transform(assembled))
+    z = _scaled(PROFILE_COLUMNS, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist())
+    candidates = []
+    for idx, centre in enumerate(model.clusterCenters()):
+        dist = F.lit(0.0)
+        for zi, ci in zip(z, centre.tolist()):
+            dist = dist + (zi - F.lit(float(ci))) * (zi - F.lit(float(ci)))
+        candidates.append(F.struct(dist.alias("d"), F.lit(idx).alias("cluster")))
+    nearest = F.least(*candidates) if len(candidates) > 1 else candidates[0]
+    return profiles.select("cgi", nearest.getField("cluster").cast("int").alias("cluster"), *PROFILE_COLUMNS)

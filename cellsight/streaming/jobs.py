@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsight.functions.parsing import parse_lines
+from cellsight.functions.parsing import kept_records, kept_rows, parse_lines, rejected_rows
 from cellsight.functions.timewin import HALF_HOUR_MS, TWENTY_MINUTES_MS, window_start
 from cellsight.operators import sequences
 from cellsight.operators.records import watchlist_join
@@ -107,7 +107,7 @@ def incremental_ingest(spark: SparkSession, paths: StreamPaths, quarantine: str,
     lines with their reason.
     """
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    kept = parsed.where(F.col("reason").isNull()).select(*RECORD_COLUMNS)
+    kept = kept_records(parsed)
     _run(
         kept.writeStream.format("parquet")
         .partitionBy("cgi")
@@ -115,7 +115,7 @@ def incremental_ingest(spark: SparkSession, paths: StreamPaths, quarantine: str,
         .option("checkpointLocation", f"{paths.checkpoint}/records")
         .outputMode("append")
     )
-    rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "value", "reason")
+    rejects = rejected_rows(parsed, ["file_name", "value"])
     _run(
         rejects.writeStream.format("parquet")
         .option("path", quarantine)
@@ -139,7 +139,7 @@ def watchlist_extract_stream(spark: SparkSession, paths: StreamPaths, watchlist:
     too before matching.
     """
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    records = parsed.where(F.col("reason").isNull()).select(
+    records = kept_records(parsed).select(
         F.when(F.col("cgi") != "", F.col("cgi")).alias("cgi"), "lastTime", "phone"
     )
     matches = watchlist_join(records, watchlist)
@@ -166,7 +166,7 @@ def dedup_lines_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC
     """Emit each distinct kept line once; seen lines are remembered in checkpointed state."""
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    kept = parsed.where(F.col("reason").isNull()).select("value", *RECORD_COLUMNS)
+    kept = kept_rows(parsed, ["value", *RECORD_COLUMNS])
     first_seen = kept.dropDuplicates(["value"]).select(*RECORD_COLUMNS)
     _run(
         first_seen.writeStream.format("parquet")
@@ -188,7 +188,7 @@ def cell_window_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    rows = parsed.where(F.col("reason").isNull() & (F.col("cgi") != "")).select(
+    rows = kept_records(parsed).where(F.col("cgi") != "").select(
         "cgi", window_start(F.col("lastTime"), size_ms).alias("window_start"), "phone"
     )
     counts = rows.groupBy("cgi", "window_start", "phone").agg(F.count(F.lit(1)).alias("n"))
@@ -236,7 +236,7 @@ def latest_cell_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    rows = parsed.where(F.col("reason").isNull() & (F.col("cgi") != ""))
+    rows = kept_records(parsed).where(F.col("cgi") != "")
     best = rows.groupBy("phone").agg(F.min(F.struct((-F.col("lastTime")).alias("neg_time"), F.col("cgi"))).alias("best"))
     flat = best.select("phone", F.col("best.cgi").alias("cgi"), (-F.col("best.neg_time")).alias("lastTime"))
     _run(
@@ -261,7 +261,7 @@ def session_rows_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UT
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    rows = parsed.where(F.col("reason").isNull()).select("phone", "lastTime", "cgi").dropDuplicates()
+    rows = kept_records(parsed).select("phone", "lastTime", "cgi").dropDuplicates()
     _run(
         rows.writeStream.format("parquet")
         .option("path", paths.output)
@@ -286,7 +286,7 @@ def late_drop_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str =
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    rows = parsed.where(F.col("reason").isNull() & (F.col("cgi") != "")).withColumn(
+    rows = kept_records(parsed).where(F.col("cgi") != "").withColumn(
         "event_time", F.timestamp_millis("lastTime")
     )
     counts = (
