@@ -18,13 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one visible (non-underscore) data file."""
+    """True when ``path`` is a data file or holds a visible (non-underscore) file or folder.
+
+    Only the top level is listed, so the check stays cheap for a store with
+    many cell folders (a written partition folder always holds a file).
+    """
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return False
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
+    status = fs.getFileStatus(jpath)
+    if status.isFile():
+        return True
+    for child in fs.listStatus(jpath):
+        name = child.getPath().getName()
         if not name.startswith("_") and not name.startswith("."):
             return True
     return False

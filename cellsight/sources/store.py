@@ -24,6 +24,18 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_READ_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
+def read_store_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read several record folders (or files) as one relation, with the fixed schema."""
+    present = [p for p in paths if fs.has_data_files(spark, p)]
+    if not present:
+        return spark.createDataFrame([], RECORD_SCHEMA)
+    frames = [spark.read.schema(STORE_READ_SCHEMA).parquet(p).select(*RECORD_COLUMNS) for p in present]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat record folder (no partition directories) with the record schema."""
     if not fs.has_data_files(spark, path):

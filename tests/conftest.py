@@ -18,7 +18,8 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             "spark.sql.maxMetadataStringLength": "2000",
         },
     )

@@ -148,13 +148,18 @@ def test_restartable_ingest_survives_a_stop_and_reruns(spark, tables):
 def test_versioned_commit_is_exclusive_and_merge_idempotent(spark):
     root = _tmp() + "/versioned"
     recs = spark.createDataFrame([("a", 1, "p"), (None, None, None), (None, None, None)], "cgi string, lastTime bigint, phone string")
-    assert versioned.commit(spark, root, recs) == 1
+    assert versioned.commit_replace(spark, root, recs) == 1
     assert not fs.create_marker(spark, f"{root}/_commits/000001")
     batch = spark.createDataFrame([("a", 1, "p"), (None, None, None), ("b", 2, "q"), ("b", 2, "q")], "cgi string, lastTime bigint, phone string")
-    once = store_jobs.merge_records(spark, versioned.read_current(spark, root), batch, root)
+    once = store_jobs.merge_records(spark, root, batch)
     assert once.count() == 4
-    twice = store_jobs.merge_records(spark, versioned.read_current(spark, root), batch, root)
+    assert versioned.current_version(spark, root) == 2
+    twice = store_jobs.merge_records(spark, root, batch)
+    assert versioned.current_version(spark, root) == 2
     assert sorted((tuple(r) for r in twice.collect()), key=repr) == sorted((tuple(r) for r in once.collect()), key=repr)
+    # An uncommitted folder (a writer that stopped before its marker) is never read.
+    store_jobs.write_store(batch, f"{root}/data/stray")
+    assert versioned.read_current(spark, root).count() == 4
 
 
 def test_compaction_keeps_rows_and_limits_files(spark, tables):
@@ -164,7 +169,7 @@ def test_compaction_keeps_rows_and_limits_files(spark, tables):
     a = sorted((tuple(r) for r in out.collect()), key=repr)
     b = sorted((tuple(r) for r in read_store(spark, src).collect()), key=repr)
     assert a == b
-    current = versioned.version_path(root, versioned.current_version(spark, root))
+    current = versioned.folders(spark, root)[0]
     per_cell = {}
     for d in fs.list_dirs(spark, current):
         per_cell[d] = len([f for f in fs.list_files(spark, f"{current}/{d}") if f.endswith(".parquet")])
