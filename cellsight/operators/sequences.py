@@ -39,14 +39,34 @@ def clean_sequence_rows(sightings: DataFrame, keys: Sequence[str] = ("phone",))
     return sightings.where(cond).select(*cols).distinct()
 
 
-def _chunked(rows: DataFrame, chunk_ms: int) -> DataFrame:
-    return rows.withColumn("_chunk", F.floor(F.col("lastTime") / F.lit(chunk_ms)))
+def _chunked(rows: DataFrame, keys: Sequence[str], chunk_ms: int) -> DataFrame:
+    """Add ``_chunk`` and cluster rows by (keys, chunk), unless already done.
+
+    Hash-partitioning by (keys, chunk) once lets the window functions, the
+    joins with per-chunk summaries and any dedup on a superset of these
+    columns reuse the same partitioning instead of shuffling the rows again.
+    """
+    if "_chunk" in rows.columns:
+        return rows
+    rows = rows.withColumn("_chunk", F.floor(F.col("lastTime") / F.lit(chunk_ms)))
+    return rows.repartition(*keys, "_chunk")
+
+
+def sequence_rows(sightings: DataFrame, keys: Sequence[str] = ("phone",), chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Distinct sequence rows, chunked and clustered by (keys, chunk) with a single shuffle."""
+    keys = list(keys)
+    cols = [*keys, "cgi", "lastTime"]
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    rows = _chunked(sightings.where(cond).select(*cols), keys, chunk_ms)
+    return rows.dropDuplicates([*cols, "_chunk"])
 
 
 def add_previous(rows: DataFrame, keys: Sequence[str], chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Add ``prev_cgi`` and ``prev_time``: the previous row of the same key's sequence."""
     keys = list(keys)
-    rows = _chunked(rows, chunk_ms)
+    rows = _chunked(rows, keys, chunk_ms)
     order = [F.col("lastTime"), F.col("cgi")]
     local = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = rows.withColumn("_prev", F.lag(F.struct("lastTime", "cgi")).over(local))
@@ -57,7 +77,7 @@ def add_previous(rows: DataFrame, keys: Sequence[str], chunk_ms: int = DEFAULT_C
     joined = rows.join(summary, [*keys, "_chunk"])
     prev = F.coalesce(F.col("_prev"), F.col("_before"))
     return joined.withColumn("prev_cgi", prev.getField("cgi")).withColumn("prev_time", prev.getField("lastTime")).drop(
-        "_prev", "_before", "_chunk"
+        "_prev", "_before"
     )
 
 
@@ -66,7 +86,7 @@ def add_run_number(
 ) -> DataFrame:
     """Add ``out_col``: the running count of true ``flag_col`` values along each sequence."""
     keys = list(keys)
-    rows = _chunked(rows, chunk_ms)
+    rows = _chunked(rows, keys, chunk_ms)
     flag = F.col(flag_col).cast("long")
     local = Window.partitionBy(*keys, "_chunk").orderBy("lastTime", "cgi").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.sum(flag).over(local))
@@ -79,13 +99,13 @@ def add_run_number(
         ),
     ).select(*keys, "_chunk", "_offset")
     return rows.join(totals, [*keys, "_chunk"]).withColumn(out_col, F.col("_local") + F.col("_offset")).drop(
-        "_local", "_offset", "_chunk"
+        "_local", "_offset"
     )
 
 
 def phone_trajectory(sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Each phone's visits: maximal runs of consecutive sightings in one cell."""
-    rows = add_previous(clean_sequence_rows(sightings), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms), ["phone"], chunk_ms)
     rows = rows.withColumn("_new", F.col("prev_cgi").isNull() | (F.col("prev_cgi") != F.col("cgi")))
     rows = add_run_number(rows, ["phone"], "_new", "visit_no", chunk_ms)
     return rows.groupBy("phone", "visit_no").agg(
@@ -98,7 +118,7 @@ def phone_trajectory(sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) ->
 
 def moves(sightings: DataFrame, max_gap_ms: int, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Consecutive sequence rows in different cells at most ``max_gap_ms`` apart."""
-    rows = add_previous(clean_sequence_rows(sightings), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms), ["phone"], chunk_ms)
     gap = F.col("lastTime") - F.col("prev_time")
     return rows.where(
         F.col("prev_cgi").isNotNull() & (F.col("prev_cgi") != F.col("cgi")) & (gap <= max_gap_ms)
@@ -157,8 +177,8 @@ def highway_trips(
 ) -> DataFrame:
     """Each phone's trips per highway: runs of road sightings with gaps of at most ``max_gap_ms``."""
     roads = cells.where(F.col("road_code").isNotNull()).select("cgi", "road_code", "km_marker")
-    on_road = clean_sequence_rows(sightings).join(roads.select("cgi", "road_code"), "cgi")
-    rows = add_previous(on_road.select("phone", "road_code", "cgi", "lastTime"), ["phone", "road_code"], chunk_ms)
+    on_road = sightings.join(roads.select("cgi", "road_code"), "cgi")
+    rows = add_previous(sequence_rows(on_road, ["phone", "road_code"], chunk_ms), ["phone", "road_code"], chunk_ms)
     rows = rows.withColumn(
         "_new", F.col("prev_time").isNull() | ((F.col("lastTime") - F.col("prev_time")) > max_gap_ms)
     )
@@ -193,7 +213,7 @@ def road_od_matrix(trips: DataFrame) -> DataFrame:
 
 def sessions(records: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
     """Activity sessions per phone: runs whose consecutive gaps are at most ``max_gap_ms``."""
-    rows = add_previous(clean_sequence_rows(records), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(records, ["phone"], chunk_ms), ["phone"], chunk_ms)
     rows = rows.withColumn(
         "_new", F.col("prev_time").isNull() | ((F.col("lastTime") - F.col("prev_time")) > max_gap_ms)
     )
