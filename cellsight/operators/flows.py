@@ -149,3 +149,29 @@ def silent_watch_cells(
         .distinct()
     )
     return grid.join(seen, ["cgi", "window_start"], "left_anti")
+
+
+def home_cells(sightings: DataFrame, night_start_hour: int = 22, night_end_hour: int = 6) -> DataFrame:
+    """Each phone's home cell: the cell with the most night-time sightings (UTC hours).
+
+    Night covers hours ``night_start_hour`` to 23 and 0 to ``night_end_hour - 1``.
+    Ties go to the smallest cell id. ``nights`` is the number of distinct UTC
+    days with a night sighting in that cell. Two aggregations with map-side
+    combining: per (phone, cell), then the best cell per phone, so a heavily
+    seen phone never gathers its rows in one place.
+    """
+    hour = F.floor(F.pmod(F.col("lastTime"), F.lit(86_400_000)) / 3_600_000)
+    night = (hour >= night_start_hour) | (hour < night_end_hour)
+    rows = sightings.where(
+        F.col("phone").isNotNull() & F.col("cgi").isNotNull() & F.col("lastTime").isNotNull() & night
+    )
+    per_cell = rows.groupBy("phone", "cgi").agg(
+        F.count(F.lit(1)).alias("night_sightings"),
+        F.count_distinct(F.floor(F.col("lastTime") / 86_400_000)).alias("nights"),
+    )
+    best = per_cell.groupBy("phone").agg(
+        F.min(F.struct((-F.col("night_sightings")).alias("neg"), F.col("cgi"), F.col("nights"))).alias("b")
+    )
+    return best.select(
+        "phone", F.col("b.cgi").alias("cgi"), (-F.col("b.neg")).alias("night_sightings"), F.col("b.nights").alias("nights")
+    )

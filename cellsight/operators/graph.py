@@ -72,20 +72,24 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 500,
-    check_every: int = 10,
+    max_iter: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling-node mass spread uniformly.
 
     ``edges`` has ``src``, ``dst`` and a positive ``weight``. With uniform
     teleport and uniform redistribution of dangling mass, the PageRank
-    vector is proportional to the solution of ``x = (1-d)/N + d * P^T x``
-    (no dangling term), so no global sum is needed per step and several
-    steps run as one Spark job; ``x`` is normalised once at the end.
-    Only nodes with incoming edges are carried between steps (all others
-    stay at ``(1-d)/N``), which leaves one shuffle per step. Iteration stops
-    when the L1 change over ``check_every`` steps falls below ``tol`` times
-    the total. Returns ``node, score`` with scores summing to 1.
+    vector is proportional to the solution of ``x = b + d * P^T x`` with a
+    constant ``b`` (no dangling term), so no global sum is needed per step;
+    ``x`` is normalised once at the end.
+
+    Two steps are taken per shuffle: with ``c = b + d * b * P^T 1`` and the
+    two-hop matrix ``Q = (P^T)^2`` (one self-join of the edges),
+    ``x_{k+2} = c + d^2 * Q x_k``. Writing ``x = c + y``, each iteration is
+    one join of ``Q`` with ``y`` (only nodes reached in two hops carry a
+    ``y``) and one aggregation. Iteration stops when the L1 change of ``y``
+    over ``check_every`` iterations falls below ``tol`` times the total.
+    Returns ``node, score`` with scores summing to 1.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -97,27 +101,41 @@ def pagerank(
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     base = (1.0 - damping) / n
+    d2 = damping * damping
+    in_p = trans.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("s"))
+    c = nodes.join(in_p, "node", "left").select(
+        "node", (F.lit(base) + F.lit(damping * base) * F.coalesce(F.col("s"), F.lit(0.0))).alias("c")
+    ).checkpoint()
+    first, second = trans.alias("a"), trans.alias("b")
+    two_hop = (
+        first.join(second, F.col("a.dst") == F.col("b.src"))
+        .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+        .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("q"))
+    )
+    q = two_hop.join(c.withColumnRenamed("node", "src"), "src").select("src", "dst", "q", F.col("c").alias("c_src")).checkpoint()
     node_type = trans.schema["src"].dataType.simpleString()
-    x = spark.createDataFrame([], f"node {node_type}, x double")
+    y = spark.createDataFrame([], f"node {node_type}, y double")
 
     def step(cur: DataFrame) -> DataFrame:
-        joined = trans.join(cur.withColumnRenamed("node", "src"), "src", "left")
-        contrib = joined.groupBy("dst").agg(F.sum(F.col("p") * F.coalesce(F.col("x"), F.lit(base))).alias("c"))
-        return contrib.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("c")).alias("x"))
+        joined = q.join(cur.withColumnRenamed("node", "src"), "src", "left")
+        contrib = joined.groupBy("dst").agg(
+            F.sum(F.col("q") * (F.col("c_src") + F.coalesce(F.col("y"), F.lit(0.0)))).alias("t")
+        )
+        return contrib.select(F.col("dst").alias("node"), (F.lit(d2) * F.col("t")).alias("y"))
 
-    previous = x
+    previous = y
     for i in range(1, max_iter + 1):
-        x = step(x)
+        y = step(y)
         if i % check_every == 0:
-            x = x.checkpoint()
-            both = x.join(previous.withColumnRenamed("x", "x_old"), "node", "full_outer")
+            y = y.checkpoint()
+            both = y.join(previous.withColumnRenamed("y", "y_old"), "node", "full_outer")
             stats = both.agg(
-                F.sum(F.abs(F.coalesce(F.col("x"), F.lit(base)) - F.coalesce(F.col("x_old"), F.lit(base)))).alias("d"),
-                F.sum(F.coalesce(F.col("x"), F.lit(base))).alias("s"),
+                F.sum(F.abs(F.coalesce(F.col("y"), F.lit(0.0)) - F.coalesce(F.col("y_old"), F.lit(0.0)))).alias("d"),
+                F.sum(F.coalesce(F.col("y"), F.lit(0.0))).alias("s"),
             ).first()
-            previous = x
+            previous = y
             if stats["d"] is None or stats["d"] <= tol * max(stats["s"] or 0.0, base):
                 break
-    full = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(base)).alias("x"))
+    full = c.join(y, "node", "left").select("node", (F.col("c") + F.coalesce(F.col("y"), F.lit(0.0))).alias("x"))
     total = full.agg(F.sum("x")).first()[0]
     return full.select("node", (F.col("x") / F.lit(total)).alias("score"))

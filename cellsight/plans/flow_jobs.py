@@ -59,6 +59,11 @@ def latest_cell_per_phone(spark: SparkSession, d: str) -> DataFrame:
     return flows.latest_cell_per_phone(_s(spark, d))
 
 
+def phone_home_cell(spark: SparkSession, d: str) -> DataFrame:
+    """Each phone's home cell, from its night-time sightings."""
+    return flows.home_cells(_s(spark, d))
+
+
 def silent_watch_cells(spark: SparkSession, d: str) -> DataFrame:
     return flows.silent_watch_cells(_s(spark, d), _lists(spark, d))
 
@@ -187,3 +192,16 @@ WATCHLIST_FROM_ROADS_SQL = """
 SELECT lower(road_code) || '-corridor' AS list_name, cgi, km_marker FROM cell_sites
 WHERE road_code IN ('G4', 'S21') AND lower(trim(status)) = 'active'
 """
+
+PHONE_HOME_CELL_SQL = """
+SELECT phone, cgi, night_sightings, nights FROM (
+  SELECT phone, cgi, count(*) AS night_sightings,
+         count(DISTINCT floor("lastTime" / 86400000)) AS nights,
+         row_number() OVER (PARTITION BY phone ORDER BY count(*) DESC, cgi) AS r
+  FROM sightings
+  WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL
+    AND ((("lastTime" % 86400000) + 86400000) % 86400000 >= 22 * 3600000
+         OR (("lastTime" % 86400000) + 86400000) % 86400000 < 6 * 3600000)
+  GROUP BY phone, cgi)
+WHERE r = 1
+"""
