@@ -107,7 +107,9 @@ def incremental_ingest(spark: SparkSession, paths: StreamPaths, quarantine: str,
     lines with their reason.
     """
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    kept = kept_records(parsed)
+    # Cluster each micro-batch by cell, so it adds one file per touched cell
+    # instead of one per (task, cell); a batch is bounded by max_files_per_trigger.
+    kept = kept_records(parsed).repartition("cgi")
     _run(
         kept.writeStream.format("parquet")
         .partitionBy("cgi")

@@ -94,7 +94,7 @@ def test_never_raises_and_accounts_for_every_line(spark, values):
 def test_rollover_matches_calendar_arithmetic(spark, y, mo, d, h, mi, s):
     line = f"x,p,x,x,x,x,x,x,x,{y}-{mo}-{d} {h}:{mi}:{s},c"
     got = parse_lines(_lines(spark, [line])).first().lastTime
-    # Reference arithmetic: 1 January of the year, plus month-1 months, then days, hours, minutes, seconds.
+    # Expected value: 1 January of the year, plus month-1 months, then days, hours, minutes, seconds.
     months = y * 12 + (mo - 1)
     first = dt.datetime(months // 12, months % 12 + 1, 1) if 1 <= months // 12 <= 9999 else None
     if first is None:
