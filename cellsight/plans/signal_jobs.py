@@ -10,7 +10,6 @@ from cellsight.operators import lines as line_ops
 from cellsight.operators.records import phone_filter
 from cellsight.plans import ingest as ingest_plan
 from cellsight.session import fresh_dir
-from cellsight.sources.store import read_store
 from cellsight.sources.tables import read_table
 
 #: The handset whose records the one-phone count looks for by default.
