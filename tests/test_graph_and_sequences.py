@@ -93,3 +93,33 @@ def test_hot_phone_is_split_over_chunks(spark, tables):
     top = rows.groupBy("phone").count().orderBy(F.desc("count")).first()
     chunks = rows.where(F.col("phone") == top.phone).select("_chunk").distinct().count()
     assert chunks > 1
+
+
+def test_cell_rank_query_is_the_fixed_point_of_its_transitions(spark, tables):
+    from cellsight.plans import movement_jobs
+
+    moves = {(r.from_cgi, r.to_cgi): r.moves for r in sequences.cell_transitions(spark.read.parquet(f"{tables}/sightings.parquet")).collect()}
+    got = {r.cgi: r.score for r in movement_jobs.cell_rank(spark, tables).collect()}
+    nodes = sorted({a for a, _ in moves} | {b for _, b in moves})
+    assert set(got) == set(nodes)
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    out = np.zeros(n)
+    for (a, b), w in moves.items():
+        m[idx[b], idx[a]] += w
+        out[idx[a]] += w
+    r = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        r = 0.15 / n + 0.85 * (m @ (r / np.where(out > 0, out, 1)) + r[out == 0].sum() / n)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert max(abs(got[c] - r[idx[c]]) for c in nodes) < 1e-8
+
+
+def test_transition_components_query_matches_union_find(spark, tables):
+    from cellsight.plans import movement_jobs
+
+    t = sequences.cell_transitions(spark.read.parquet(f"{tables}/sightings.parquet"))
+    links = [(r.from_cgi, r.to_cgi) for r in t.where(F.col("phones") >= 3).collect()]
+    got = {r.cgi: (r.component, r.size) for r in movement_jobs.cell_transition_components(spark, tables).collect()}
+    assert got == _union_find(links)
