@@ -70,3 +70,19 @@ def watchlist_join(records: DataFrame, watchlist: DataFrame | Sequence[str], sem
 def format_output_lines(records: DataFrame) -> DataFrame:
     """``phone, lastTime`` text lines, projected before formatting."""
     return records.select(output_line(F.col("phone"), F.col("lastTime")).alias("value"))
+
+
+#: The watchlist join written in SQL over two registered relations.
+WATCHLIST_JOIN_STATEMENT = "SELECT r.cgi, r.lastTime, r.phone FROM {records} r JOIN {cells} w ON r.cgi = w.cgi"
+#: Records strictly after a time threshold, with the threshold as a named parameter.
+AFTER_THRESHOLD_STATEMENT = "SELECT cgi, lastTime, phone FROM {records} WHERE lastTime > :threshold"
+
+
+def sql_watchlist_join(records: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The inner watchlist join as a SQL statement; Spark registers both inputs as views."""
+    return records.sparkSession.sql(WATCHLIST_JOIN_STATEMENT, records=records, cells=watchlist.select("cgi"))
+
+
+def sql_after_threshold(records: DataFrame, threshold_ms: int) -> DataFrame:
+    """The time-threshold filter as a parameterized SQL statement (no string splicing of values)."""
+    return records.sparkSession.sql(AFTER_THRESHOLD_STATEMENT, args={"threshold": threshold_ms}, records=records)

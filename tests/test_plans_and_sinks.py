@@ -183,3 +183,17 @@ def test_store_write_is_one_file_per_small_cell(spark, tables):
     write_store(s, path)
     counts = [len([f for f in fs.list_files(spark, f"{path}/{d}") if f.endswith(".parquet")]) for d in fs.list_dirs(spark, path)]
     assert sum(1 for n in counts if n == 1) >= len(counts) - 3
+
+
+def test_sql_forms_equal_dataframe_forms(spark, tables):
+    from cellsight.operators import records as rec
+
+    s = spark.read.parquet(f"{tables}/sightings.parquet")
+    lists = spark.read.parquet(f"{tables}/cell_watchlist.parquet")
+    cells = rec.watchlist_cells(lists, "g4-corridor")
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(rec.sql_watchlist_join(s, cells)) == rows(rec.watchlist_join(s, cells))
+    assert rows(rec.sql_after_threshold(s, 1709856000000)) == rows(rec.after_threshold(s, 1709856000000))
+    plan = _plan(rec.sql_after_threshold(s, 1709856000000))
+    assert "GreaterThan(lastTime,1709856000000)" in plan
