@@ -28,6 +28,13 @@ from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS
 
 #: Default chunk length of a sequence (epoch milliseconds).
 DEFAULT_CHUNK_MS = 6 * HOUR_MS
+#: A key with more rows than this gets shorter chunks, about this many rows each.
+DEFAULT_TARGET_ROWS = 2_000_000
+#: Shortest chunk given to a heavy key.
+MIN_CHUNK_MS = 1_000
+#: Heavy keys are at most total rows / target rows; above this many, they are
+#: joined by a shuffle instead of being broadcast.
+MAX_BROADCAST_HEAVY_KEYS = 1_000_000
 
 
 def clean_sequence_rows(sightings: DataFrame, keys: Sequence[str] = ("phone",)) -> DataFrame:
@@ -52,15 +59,47 @@ def _chunked(rows: DataFrame, keys: Sequence[str], chunk_ms: int) -> DataFrame:
     return rows.repartition(*keys, "_chunk")
 
 
-def sequence_rows(sightings: DataFrame, keys: Sequence[str] = ("phone",), chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    """Distinct sequence rows, chunked and clustered by (keys, chunk) with a single shuffle."""
+def _heavy_key_chunks(rows: DataFrame, keys: list[str], chunk_ms: int, target_rows: int) -> DataFrame:
+    """Per heavy key (more than ``target_rows`` rows), a chunk length giving about ``target_rows`` per chunk."""
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("lastTime").alias("_lo"), F.max("lastTime").alias("_hi")
+    )
+    size = F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
+    return stats.where(F.col("_n") > target_rows).select(
+        *keys, F.greatest(F.lit(MIN_CHUNK_MS), F.least(F.lit(chunk_ms), size)).cast("long").alias("_chunk_ms")
+    )
+
+
+def sequence_rows(
+    sightings: DataFrame,
+    keys: Sequence[str] = ("phone",),
+    chunk_ms: int = DEFAULT_CHUNK_MS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Distinct sequence rows, chunked and clustered by (keys, chunk) with a single shuffle.
+
+    Every key is cut into chunks of ``chunk_ms``, except heavy keys (more
+    than ``target_rows`` rows), whose chunks are shortened so that each
+    holds about ``target_rows`` rows. Heavy keys are found with one
+    aggregation; there are at most (rows / target_rows) of them, and they are
+    counted before being broadcast to the rows.
+    """
     keys = list(keys)
     cols = [*keys, "cgi", "lastTime"]
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
-    rows = _chunked(sightings.where(cond).select(*cols), keys, chunk_ms)
-    return rows.dropDuplicates([*cols, "_chunk"])
+    rows = sightings.where(cond).select(*cols)
+    heavy = _heavy_key_chunks(rows, keys, chunk_ms, target_rows)
+    n_heavy = heavy.count()
+    if n_heavy:
+        sized = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_HEAVY_KEYS else heavy
+        rows = rows.join(sized, keys, "left")
+        length = F.coalesce(F.col("_chunk_ms"), F.lit(chunk_ms))
+    else:
+        length = F.lit(chunk_ms)
+    rows = rows.withColumn("_chunk", F.floor(F.col("lastTime") / length)).select(*cols, "_chunk")
+    return rows.repartition(*keys, "_chunk").dropDuplicates([*cols, "_chunk"])
 
 
 def add_previous(rows: DataFrame, keys: Sequence[str], chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -103,9 +142,11 @@ def add_run_number(
     )
 
 
-def phone_trajectory(sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def phone_trajectory(
+    sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Each phone's visits: maximal runs of consecutive sightings in one cell."""
-    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms, target_rows), ["phone"], chunk_ms)
     rows = rows.withColumn("_new", F.col("prev_cgi").isNull() | (F.col("prev_cgi") != F.col("cgi")))
     rows = add_run_number(rows, ["phone"], "_new", "visit_no", chunk_ms)
     return rows.groupBy("phone", "visit_no").agg(
@@ -116,9 +157,11 @@ def phone_trajectory(sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) ->
     ).select("phone", F.col("visit_no").cast("int").alias("visit_no"), "cgi", "first_time", "last_time", "sightings")
 
 
-def moves(sightings: DataFrame, max_gap_ms: int, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def moves(
+    sightings: DataFrame, max_gap_ms: int, chunk_ms: int = DEFAULT_CHUNK_MS, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Consecutive sequence rows in different cells at most ``max_gap_ms`` apart."""
-    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(sightings, ["phone"], chunk_ms, target_rows), ["phone"], chunk_ms)
     gap = F.col("lastTime") - F.col("prev_time")
     return rows.where(
         F.col("prev_cgi").isNotNull() & (F.col("prev_cgi") != F.col("cgi")) & (gap <= max_gap_ms)
@@ -173,12 +216,18 @@ def segment_travel_times(
 
 
 def highway_trips(
-    sightings: DataFrame, cells: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS
+    sightings: DataFrame,
+    cells: DataFrame,
+    max_gap_ms: int = HALF_HOUR_MS,
+    chunk_ms: int = DEFAULT_CHUNK_MS,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Each phone's trips per highway: runs of road sightings with gaps of at most ``max_gap_ms``."""
     roads = cells.where(F.col("road_code").isNotNull()).select("cgi", "road_code", "km_marker")
     on_road = sightings.join(roads.select("cgi", "road_code"), "cgi")
-    rows = add_previous(sequence_rows(on_road, ["phone", "road_code"], chunk_ms), ["phone", "road_code"], chunk_ms)
+    rows = add_previous(
+        sequence_rows(on_road, ["phone", "road_code"], chunk_ms, target_rows), ["phone", "road_code"], chunk_ms
+    )
     rows = rows.withColumn(
         "_new", F.col("prev_time").isNull() | ((F.col("lastTime") - F.col("prev_time")) > max_gap_ms)
     )
@@ -211,9 +260,11 @@ def road_od_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
-def sessions(records: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+def sessions(
+    records: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Activity sessions per phone: runs whose consecutive gaps are at most ``max_gap_ms``."""
-    rows = add_previous(sequence_rows(records, ["phone"], chunk_ms), ["phone"], chunk_ms)
+    rows = add_previous(sequence_rows(records, ["phone"], chunk_ms, target_rows), ["phone"], chunk_ms)
     rows = rows.withColumn(
         "_new", F.col("prev_time").isNull() | ((F.col("lastTime") - F.col("prev_time")) > max_gap_ms)
     )

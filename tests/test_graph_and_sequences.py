@@ -80,19 +80,25 @@ def test_sequences_do_not_depend_on_chunk_size(spark, tables):
     base = rows(sequences.phone_trajectory(s, chunk_ms=10**13))
     assert rows(sequences.phone_trajectory(s, chunk_ms=600_000)) == base
     assert rows(sequences.phone_trajectory(s, chunk_ms=7_777)) == base
+    # Heavy phones (here: more than 20 rows) get adaptive, shorter chunks.
+    assert rows(sequences.phone_trajectory(s, chunk_ms=10**13, target_rows=20)) == base
     c = spark.read.parquet(f"{tables}/cell_sites.parquet")
     trips = rows(sequences.highway_trips(s, c, chunk_ms=10**13))
     assert rows(sequences.highway_trips(s, c, chunk_ms=900_000)) == trips
+    assert rows(sequences.highway_trips(s, c, target_rows=5)) == trips
     sess = rows(sequences.sessions(s, chunk_ms=10**13))
     assert rows(sequences.sessions(s, chunk_ms=1_000_000)) == sess
+    assert rows(sequences.sessions(s, target_rows=10)) == sess
 
 
 def test_hot_phone_is_split_over_chunks(spark, tables):
     s = spark.read.parquet(f"{tables}/sightings.parquet")
-    rows = sequences.clean_sequence_rows(s).withColumn("_chunk", F.floor(F.col("lastTime") / sequences.DEFAULT_CHUNK_MS))
-    top = rows.groupBy("phone").count().orderBy(F.desc("count")).first()
-    chunks = rows.where(F.col("phone") == top.phone).select("_chunk").distinct().count()
-    assert chunks > 1
+    top = sequences.clean_sequence_rows(s).groupBy("phone").count().orderBy(F.desc("count")).first()
+    rows = sequences.sequence_rows(s, target_rows=max(2, top["count"] // 100))
+    per_chunk = rows.where(F.col("phone") == top.phone).groupBy("_chunk").count().collect()
+    assert len(per_chunk) >= 5
+    plain = sequences.sequence_rows(s).where(F.col("phone") == top.phone).select("_chunk").distinct().count()
+    assert len(per_chunk) > plain
 
 
 def test_cell_rank_query_is_the_fixed_point_of_its_transitions(spark, tables):
