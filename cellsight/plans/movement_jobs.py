@@ -68,10 +68,11 @@ def cell_transition_components(spark: SparkSession, d: str, min_phones: int = LI
     return graph.component_sizes(labels).select(F.col("node").alias("cgi"), "component", "size")
 
 
-def cell_rank(spark: SparkSession, d: str) -> DataFrame:
+def cell_rank(spark: SparkSession, d: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Random-walk score of cells over the transition graph, weighted by moves."""
     t = sequences.cell_transitions(_s(spark, d))
-    ranks = graph.pagerank(t.select(F.col("from_cgi").alias("src"), F.col("to_cgi").alias("dst"), F.col("moves").alias("weight")))
+    edges = t.select(F.col("from_cgi").alias("src"), F.col("to_cgi").alias("dst"), F.col("moves").alias("weight"))
+    ranks = graph.pagerank(edges, damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("cgi"), "score")
 
 
@@ -79,8 +80,9 @@ def residency_classifier(spark: SparkSession, d: str) -> DataFrame:
     return ml.residency_classifier(_s(spark, d), read_table(spark, d, "observations"), _cells(spark, d))
 
 
-def cell_visitor_clusters(spark: SparkSession, d: str) -> DataFrame:
-    return ml.cell_visitor_clusters(read_table(spark, d, "observations"), _s(spark, d))
+def cell_visitor_clusters(spark: SparkSession, d: str, k: int = 6) -> DataFrame:
+    """Cells clustered by origin mix, non-resident share and daily profile."""
+    return ml.cell_visitor_clusters(read_table(spark, d, "observations"), _s(spark, d), k=k)
 
 
 # -- reference SQL (DuckDB, tables as views under their own names) ------------
