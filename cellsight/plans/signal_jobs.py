@@ -52,6 +52,11 @@ def reject_counts_per_file(spark: SparkSession, tables_dir: str, zone: str = "UT
     return line_ops.reject_counts_per_file(parse_lines(_signal_log(spark, tables_dir), zone))
 
 
+def line_outcome_counts(spark: SparkSession, tables_dir: str, zone: str = "UTC") -> DataFrame:
+    """Lines per outcome over the whole log: kept, too_few_fields and bad_time (0 when absent)."""
+    return line_ops.outcome_counts(parse_lines(_signal_log(spark, tables_dir).select("value"), zone))
+
+
 def file_name_glob(lines: DataFrame, glob: str) -> DataFrame:
     """Lines of files whose name matches a shell-style glob (``*`` and ``?``)."""
     regex = "^" + "".join(".*" if ch == "*" else "." if ch == "?" else ("\\" + ch if not ch.isalnum() else ch) for ch in glob) + "$"
@@ -173,3 +178,10 @@ DISTINCT_KEPT_LINES_SQL = f"""
 SELECT cgi, "lastTime", phone FROM (
   SELECT DISTINCT value, cgi, "lastTime", phone FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL)
 """
+
+LINE_OUTCOME_COUNTS_SQL = f"""
+SELECT o.outcome, coalesce(c.lines, 0) AS lines
+FROM (VALUES ('kept'), ('too_few_fields'), ('bad_time')) o(outcome)
+LEFT JOIN (SELECT coalesce(reason, 'kept') AS outcome, count(*) AS lines FROM ({PARSED_LINES_SQL}) GROUP BY 1) c
+  ON o.outcome = c.outcome
+"""
