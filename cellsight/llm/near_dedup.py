@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsight.llm.components import components
-from cellsight.llm.tables import saved
+from cellsight.llm.tables import grouped_for_join, saved
 from cellsight.llm.text_arrays import mix, range_hashes, texts_of, word_hashes
 
 SHINGLE_WORDS = 5
@@ -155,8 +155,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
         "distinct-sets",
     )
     rows = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = saved(rows.join(shared.drop("n"), "bucket"), "buckets")
+    shared = grouped_for_join(rows, "bucket").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(rows.join(shared.select("bucket", "first"), "bucket"), "buckets")
     wanted = members.select("node").distinct().join(nodes, "node").where("doc_id IS NOT NULL").select("node", "doc_id", "set_key")
     texts = documents.select("doc_id", "text").join(wanted, "doc_id").select("node", F.col("set_key").alias("key"), _full_set("text").alias("full"))
     sets = saved(texts.where("key = full.set_key").groupBy("node").agg(F.first("full.shingles").alias("shingles")), "shingle-sets")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellsight.llm.tables import saved
+from cellsight.llm.tables import grouped_for_join, saved
 from cellsight.llm.text_arrays import range_hashes, texts_of, word_hashes
 
 WINDOW_WORDS = 50
@@ -98,8 +98,8 @@ def _cleaned(texts: pd.Series, phrases: pd.Series, windows: pd.Series) -> pd.Dat
 
 def _repeats(found: DataFrame, key: list[str], value: str) -> DataFrame:
     """Per document, which of its values an earlier document has too. `found` has a row for each document and value."""
-    first = found.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
-    later = found.join(first.drop("final"), key).where("doc_id > first")
+    first = grouped_for_join(found, *key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("final")).where("first < final")
+    later = found.join(first.select(*key, "first"), key).where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set(value).alias(f"{value}s"))
 
 

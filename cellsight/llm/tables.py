@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from cellsight.session import fresh_dir
 
@@ -12,3 +13,12 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def grouped_for_join(rows: DataFrame, *key: str) -> GroupedData:
+    """Group by `key` for a join back on it; the groups have a further column `spread`, a hash of the key.
+
+    Grouped by more columns than the join has, the groups are shuffled once more for it. They are small, and adaptive
+    execution splits the rows of a hot key only where a join reads both its sides straight from a shuffle.
+    """
+    return rows.groupBy(*key, F.hash(*key).alias("spread"))
