@@ -75,7 +75,7 @@ def nearest(vectors: DataFrame, is_query: str, neighbours: int = NEIGHBOURS) ->
     rows = _usable(vectors)
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.expr(is_query)).alias("queries"))
     most = sizes.orderBy(F.desc("n"), "size").first()
-    size, n, n_queries = most or (0, 0, 0)
+    size, n, n_queries = most or (1, 0, 0)
     rows = rows.where(F.size("vector") == size)
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.unique(np.array([r["vector"] for r in chosen]).reshape(-1, size), axis=0)

@@ -133,19 +133,26 @@ class _Sequences:
 
 
 def _pack(texts: list[str], ids: list[np.ndarray], statistics: TermStatistics, sequences: _Sequences) -> None:
+    """Lay down all documents of a shard, each next to unused neighbours of the one that begins its sequence."""
     shard = _Shard(texts, statistics)
-    for seed in range(len(texts)):
-        if not shard.unused[seed]:
-            continue
-        shard.unused[seed] = False
-        sequences.add(seed, len(ids[seed]))
-        if sequences.filled:
-            for near in shard.neighbours(seed):
-                shard.unused[near] = False
-                room = SEQUENCE_TOKENS - sequences.filled
-                sequences.add(near, len(ids[near]))
-                if len(ids[near]) >= room:
-                    break
+
+    def fill(seed: int) -> int | None:
+        """Add neighbours until the sequence is full; returns the one that was cut there."""
+        for near in shard.neighbours(seed):
+            room = SEQUENCE_TOKENS - sequences.filled
+            shard.unused[near] = False
+            sequences.add(near, len(ids[near]))
+            if len(ids[near]) >= room:
+                return near
+        return None
+
+    for first in range(len(texts)):
+        if shard.unused[first]:
+            shard.unused[first] = False
+            sequences.add(first, len(ids[first]))
+            seed: int | None = first
+            while seed is not None and sequences.filled:
+                seed = fill(seed)
 
 
 def packed(documents: DataFrame, vocabulary: str) -> DataFrame:
