@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsight.llm.tables import saved
+from cellsight.llm.tables import grouped_for_join, saved
 
 FIRST_DIGIT = 64
 GROWTH = 16
@@ -26,8 +26,8 @@ def normalized_text(text: Column) -> Column:
 def _split(rows: DataFrame, width: int) -> DataFrame:
     """Split groups by their texts' first `width` bytes. `text` is null for documents whose group is done."""
     digits = rows.withColumns({"shared": F.expr(f"substring(text, 1, {width})"), "ended": F.octet_length("text") <= width})
-    groups = digits.groupBy("shared", "ended").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
-    found = digits.join(groups.where("size > 1").hint("shuffle_hash"), ["shared", "ended"], "left")
+    groups = grouped_for_join(digits, "shared", "ended").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
+    found = digits.join(groups.where("size > 1").drop("spread").hint("shuffle_hash"), ["shared", "ended"], "left")
     done = F.col("size").isNull() | F.col("ended")
     return found.select(
         "doc_id",
