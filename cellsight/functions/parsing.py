@@ -72,17 +72,6 @@ def _time_numbers(matched: Column) -> Column:
     return F.split(F.trim(F.translate(matched, "-:\t", "   ")), " +")
 
 
-def lenient_epoch_millis(time_text: Column, zone: str = "UTC") -> Column:
-    """Epoch milliseconds of a lenient ``yyyy-MM-dd HH:mm:ss`` prefix, or null.
-
-    The value is 1 January of the year, plus ``month - 1`` months, plus
-    ``day - 1`` days, hours, minutes and seconds, read as wall-clock time in
-    ``zone``.
-    """
-    matched = F.regexp_extract(time_text, TIME_PATTERN, 0)
-    return F.when(matched != "", _epoch_millis(_time_numbers(matched), zone))
-
-
 def parse_lines(lines: DataFrame, zone: str = "UTC", value_col: str = "value") -> DataFrame:
     """Add ``cgi``, ``lastTime``, ``phone`` and ``reason`` to every raw line.
 

@@ -155,8 +155,9 @@ def home_cells(sightings: DataFrame, night_start_hour: int = 22, night_end_hour:
     """Each phone's home cell: the cell with the most night-time sightings (UTC hours).
 
     Night covers hours ``night_start_hour`` to 23 and 0 to ``night_end_hour - 1``.
-    Ties go to the smallest cell id. ``nights`` is the number of distinct UTC
-    days with a night sighting in that cell. Two aggregations with map-side
+    Ties go to the smallest cell id. ``nights`` is the number of distinct
+    nights with a sighting in that cell; a night runs over midnight and counts
+    once. Two aggregations with map-side
     combining: per (phone, cell), then the best cell per phone, so a heavily
     seen phone never gathers its rows in one place.
     """
@@ -167,7 +168,7 @@ def home_cells(sightings: DataFrame, night_start_hour: int = 22, night_end_hour:
     )
     per_cell = rows.groupBy("phone", "cgi").agg(
         F.count(F.lit(1)).alias("night_sightings"),
-        F.count_distinct(F.floor(F.col("lastTime") / 86_400_000)).alias("nights"),
+        F.count_distinct(F.floor((F.col("lastTime") + (24 - night_start_hour) * 3_600_000) / 86_400_000)).alias("nights"),
     )
     best = per_cell.groupBy("phone").agg(
         F.min(F.struct((-F.col("night_sightings")).alias("neg"), F.col("cgi"), F.col("nights"))).alias("b")
@@ -175,3 +176,18 @@ def home_cells(sightings: DataFrame, night_start_hour: int = 22, night_end_hour:
     return best.select(
         "phone", F.col("b.cgi").alias("cgi"), (-F.col("b.neg")).alias("night_sightings"), F.col("b.nights").alias("nights")
     )
+
+
+def city_to_city_flow(sightings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Phones whose last city of one UTC day is ``from_city`` and of the next day ``to_city``.
+
+    The last city of a day is that of the phone's latest sighting, ties by the
+    smallest cell. The first aggregation leaves one row per phone and day.
+    """
+    day_ms = 86_400_000
+    placed = sightings.join(cells.where("city IS NOT NULL").select("cgi", "city"), "cgi").where("phone IS NOT NULL AND lastTime IS NOT NULL")
+    day = F.floor(F.col("lastTime") / day_ms) * day_ms
+    latest = F.min(F.struct((-F.col("lastTime")).alias("neg"), "cgi", "city")).alias("latest")
+    days = placed.groupBy("phone", day.alias("day_start")).agg(latest).select("phone", "day_start", F.col("latest.city").alias("from_city"))
+    next_day = days.select("phone", (F.col("day_start") - day_ms).alias("day_start"), F.col("from_city").alias("to_city"))
+    return days.join(next_day, ["phone", "day_start"]).groupBy("day_start", "from_city", "to_city").agg(F.count(F.lit(1)).alias("phones"))

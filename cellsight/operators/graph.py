@@ -38,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``edges`` has string or numeric columns ``src`` and ``dst`` (undirected).
@@ -50,12 +50,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _undirected(edges).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
-        if changed == 0:
-            break
     # In the final stars every edge points from a node to its component's smallest node.
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
@@ -72,8 +71,8 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 300,
-    check_every: int = 5,
+    max_iter: int = 2000,
+    check_every: int = 10,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling-node mass spread uniformly.
 
@@ -83,59 +82,35 @@ def pagerank(
     constant ``b`` (no dangling term), so no global sum is needed per step;
     ``x`` is normalised once at the end.
 
-    Two steps are taken per shuffle: with ``c = b + d * b * P^T 1`` and the
-    two-hop matrix ``Q = (P^T)^2`` (one self-join of the edges),
-    ``x_{k+2} = c + d^2 * Q x_k``. Writing ``x = c + y``, each iteration is
-    one join of ``Q`` with ``y`` (only nodes reached in two hops carry a
-    ``y``) and one aggregation. Iteration stops when the L1 change of ``y``
-    over ``check_every`` iterations falls below ``tol`` times the total.
-    Returns ``node, score`` with scores summing to 1.
+    Each step joins the edges, which are checkpointed once, with the scores
+    and sums per target, so its cost follows the number of edges. Steps go on
+    until the L1 change of one falls below ``tol`` times the total; if that
+    takes more than ``max_iter`` steps, a RuntimeError is raised rather than
+    unfinished scores returned. Returns ``node, score``; scores sum to 1.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-    out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node string, score double")
-    base = (1.0 - damping) / n
-    d2 = damping * damping
-    in_p = trans.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("s"))
-    c = nodes.join(in_p, "node", "left").select(
-        "node", (F.lit(base) + F.lit(damping * base) * F.coalesce(F.col("s"), F.lit(0.0))).alias("c")
-    ).checkpoint()
-    first, second = trans.alias("a"), trans.alias("b")
-    two_hop = (
-        first.join(second, F.col("a.dst") == F.col("b.src"))
-        .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-        .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("q"))
-    )
-    q = two_hop.join(c.withColumnRenamed("node", "src"), "src").select("src", "dst", "q", F.col("c").alias("c_src")).checkpoint()
-    node_type = trans.schema["src"].dataType.simpleString()
-    y = spark.createDataFrame([], f"node {node_type}, y double")
-
-    def step(cur: DataFrame) -> DataFrame:
-        joined = q.join(cur.withColumnRenamed("node", "src"), "src", "left")
-        contrib = joined.groupBy("dst").agg(
-            F.sum(F.col("q") * (F.col("c_src") + F.coalesce(F.col("y"), F.lit(0.0)))).alias("t")
-        )
-        return contrib.select(F.col("dst").alias("node"), (F.lit(d2) * F.col("t")).alias("y"))
-
-    previous = y
-    for i in range(1, max_iter + 1):
-        y = step(y)
-        if i % check_every == 0:
-            y = y.checkpoint()
-            both = y.join(previous.withColumnRenamed("y", "y_old"), "node", "full_outer")
-            stats = both.agg(
-                F.sum(F.abs(F.coalesce(F.col("y"), F.lit(0.0)) - F.coalesce(F.col("y_old"), F.lit(0.0)))).alias("d"),
-                F.sum(F.coalesce(F.col("y"), F.lit(0.0))).alias("s"),
-            ).first()
-            previous = y
-            if stats["d"] is None or stats["d"] <= tol * max(stats["s"] or 0.0, base):
-                break
-    full = c.join(y, "node", "left").select("node", (F.col("c") + F.coalesce(F.col("y"), F.lit(0.0))).alias("x"))
-    total = full.agg(F.sum("x")).first()[0]
-    return full.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    total = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w")).checkpoint()
+    out = total.groupBy("src").agg(F.sum("w").alias("out"))
+    steps = total.join(out, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out")).alias("p")).checkpoint()
+    nodes = total.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    teleport = nodes.withColumn("x", F.lit(1.0 - damping)).checkpoint()
+    scores = teleport
+    if scores.isEmpty():
+        return scores.select("node", F.col("x").alias("score"))
+
+    def step(current: DataFrame) -> DataFrame:
+        moved = steps.join(current, F.col("src") == F.col("node")).select(F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("x"))
+        return moved.unionByName(teleport).groupBy("node").agg(F.sum("x").alias("x"))
+
+    for _ in range(0, max_iter, check_every):
+        for _ in range(check_every - 1):
+            scores = step(scores)
+        previous = scores.checkpoint()
+        scores = step(previous).checkpoint()
+        change = scores.join(previous.withColumnRenamed("x", "old"), "node").agg(
+            F.sum(F.abs(F.col("x") - F.col("old"))).alias("change"), F.sum("x").alias("total")
+        ).first()
+        if change["change"] <= tol * change["total"]:
+            return scores.select("node", (F.col("x") / F.lit(change["total"])).alias("score"))
+    raise RuntimeError(f"the scores still change after {max_iter} steps; allow more steps or a larger tolerance")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsight.functions.parsing import kept_rows
@@ -88,3 +88,21 @@ def distinct_kept_lines(parsed: DataFrame) -> DataFrame:
 def phone_counts(records: DataFrame) -> DataFrame:
     """Kept records per exact phone string."""
     return records.groupBy("phone").agg(F.count(F.lit(1)).alias("records"))
+
+
+def delivery_gaps(lines: DataFrame, window_ms: int = 600_000) -> DataFrame:
+    """Stretches of time for which a gateway delivered no file.
+
+    Only first deliveries (``data-<gateway>-<time>``) count. Time runs from the
+    earliest to the latest file of any gateway. A gap lies between two
+    delivered windows of a gateway, or before its first or after its last one.
+    Work after the first aggregation follows the number of files.
+    """
+    files = lines.where(F.col("file_name").startswith("data-")).select("file_name").distinct()
+    start = F.floor(file_window_start(F.col("file_name")) / window_ms) * window_ms
+    seen = files.select(F.split_part("file_name", F.lit("-"), F.lit(2)).alias("gateway"), start.alias("at")).where("at IS NOT NULL").distinct()
+    first, final = seen.agg(F.min("at"), F.max("at")).first()
+    edges = seen.select("gateway").distinct().withColumn("at", F.explode(F.array(F.lit(first) - window_ms, F.lit(final) + window_ms)))
+    before = F.lag("at").over(Window.partitionBy("gateway").orderBy("at")) + window_ms
+    gaps = seen.unionByName(edges).select("gateway", before.alias("gap_start"), F.col("at").alias("gap_end")).where("gap_end > gap_start")
+    return gaps.withColumn("missing", ((F.col("gap_end") - F.col("gap_start")) / window_ms).cast("long"))

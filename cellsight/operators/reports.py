@@ -101,15 +101,16 @@ def cell_phone_lists(observations: DataFrame) -> DataFrame:
 
 
 def cell_reports(observations: DataFrame) -> DataFrame:
-    """One nested report per cell: a map of origin counters and the phone list."""
-    counts = origin_counts(observations)
-    entries = counts.select(
-        "cgi",
-        F.struct(
-            origin_key(F.col("origin_type"), F.col("origin_name")).alias("key"),
-            F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORIGIN_COUNTER.fields]).alias("value"),
-        ).alias("entry"),
-    )
+    """One nested report per cell: a map of origin counters and the phone list.
+
+    A missing name and one spelled ``null`` give the same key of the map. They
+    share one entry then, which counts each phone once.
+    """
+    keyed = observations.withColumn("key", origin_key(F.col("origin_type"), F.col("origin_name")))
+    named = keyed.groupBy("cgi", "key").agg(F.min("origin_type").alias("origin_type"), F.min("origin_name").alias("origin_name"))
+    counts = distinct_counts(keyed, ["cgi", "key"]).join(named, ["cgi", "key"])
+    counter = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORIGIN_COUNTER.fields])
+    entries = counts.select("cgi", F.struct("key", counter.alias("value")).alias("entry"))
     origins = entries.groupBy("cgi").agg(F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("origins"))
     phones = cell_phone_lists(observations).select("cgi", "phones")
     return origins.join(phones, "cgi").select("cgi", "origins", "phones")

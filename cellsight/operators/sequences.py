@@ -28,13 +28,12 @@ from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS
 
 #: Default chunk length of a sequence (epoch milliseconds).
 DEFAULT_CHUNK_MS = 6 * HOUR_MS
-#: A key with more rows than this gets shorter chunks, about this many rows each.
+#: A chunk with more rows of a key than this is cut into parts of about this many rows.
 DEFAULT_TARGET_ROWS = 2_000_000
-#: Shortest chunk given to a heavy key.
+#: Shortest part of a crowded chunk.
 MIN_CHUNK_MS = 1_000
-#: Heavy keys are at most total rows / target rows; above this many, they are
-#: joined by a shuffle instead of being broadcast.
-MAX_BROADCAST_HEAVY_KEYS = 1_000_000
+#: Above this many crowded chunks, they are joined by a shuffle instead of being broadcast.
+MAX_BROADCAST_CHUNKS = 100_000
 
 
 def clean_sequence_rows(sightings: DataFrame, keys: Sequence[str] = ("phone",)) -> DataFrame:
@@ -59,15 +58,12 @@ def _chunked(rows: DataFrame, keys: Sequence[str], chunk_ms: int) -> DataFrame:
     return rows.repartition(*keys, "_chunk")
 
 
-def _heavy_key_chunks(rows: DataFrame, keys: list[str], chunk_ms: int, target_rows: int) -> DataFrame:
-    """Per heavy key (more than ``target_rows`` rows), a chunk length giving about ``target_rows`` per chunk."""
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("lastTime").alias("_lo"), F.max("lastTime").alias("_hi")
-    )
-    size = F.floor((F.col("_hi") - F.col("_lo") + 1) * F.lit(target_rows) / F.col("_n"))
-    return stats.where(F.col("_n") > target_rows).select(
-        *keys, F.greatest(F.lit(MIN_CHUNK_MS), F.least(F.lit(chunk_ms), size)).cast("long").alias("_chunk_ms")
-    )
+def _crowded_chunks(rows: DataFrame, keys: list[str], chunk_ms: int, target_rows: int) -> DataFrame:
+    """The chunks of ``chunk_ms`` that hold over ``target_rows`` rows of a key, and the parts to cut them into."""
+    stats = [F.count(F.lit(1)).alias("_n"), F.min("lastTime").alias("_from"), F.max("lastTime").alias("_to")]
+    part = F.ceil((F.col("_to") - F.col("_from") + 1) / F.ceil(F.col("_n") / F.lit(target_rows)))
+    counted = rows.groupBy(*keys, "_base").agg(*stats).where(F.col("_n") > target_rows)
+    return counted.select(*keys, "_base", "_from", F.greatest(F.lit(MIN_CHUNK_MS), part).cast("long").alias("_part_ms"))
 
 
 def sequence_rows(
@@ -78,11 +74,10 @@ def sequence_rows(
 ) -> DataFrame:
     """Distinct sequence rows, chunked and clustered by (keys, chunk) with a single shuffle.
 
-    Every key is cut into chunks of ``chunk_ms``, except heavy keys (more
-    than ``target_rows`` rows), whose chunks are shortened so that each
-    holds about ``target_rows`` rows. Heavy keys are found with one
-    aggregation; there are at most (rows / target_rows) of them, and they are
-    counted before being broadcast to the rows.
+    Every key is cut into chunks of ``chunk_ms``. One that holds over
+    ``target_rows`` rows of a key is cut further, by what it holds itself, so
+    a few rows with broken clocks change nothing. Such chunks are counted
+    before they are broadcast; there are at most rows / target rows of them.
     """
     keys = list(keys)
     cols = [*keys, "cgi", "lastTime"]
@@ -90,15 +85,16 @@ def sequence_rows(
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     rows = sightings.where(cond).select(*cols)
-    heavy = _heavy_key_chunks(rows, keys, chunk_ms, target_rows)
-    n_heavy = heavy.count()
-    if n_heavy:
-        sized = F.broadcast(heavy) if n_heavy <= MAX_BROADCAST_HEAVY_KEYS else heavy
-        rows = rows.join(sized, keys, "left")
-        length = F.coalesce(F.col("_chunk_ms"), F.lit(chunk_ms))
-    else:
-        length = F.lit(chunk_ms)
-    rows = rows.withColumn("_chunk", F.floor(F.col("lastTime") / length)).select(*cols, "_chunk")
+    rows = rows.withColumn("_base", F.floor(F.col("lastTime") / F.lit(chunk_ms)))
+    crowded = _crowded_chunks(rows, keys, chunk_ms, target_rows)
+    n_crowded = crowded.count()
+    start = F.col("_base") * F.lit(chunk_ms)
+    if n_crowded:
+        sized = F.broadcast(crowded) if n_crowded <= MAX_BROADCAST_CHUNKS else crowded
+        rows = rows.join(sized, [*keys, "_base"], "left")
+        within = F.floor((F.col("lastTime") - F.col("_from")) / F.col("_part_ms")) * F.col("_part_ms")
+        start = F.coalesce(F.col("_from") + within, start)
+    rows = rows.withColumn("_chunk", start).select(*cols, "_chunk")
     return rows.repartition(*keys, "_chunk").dropDuplicates([*cols, "_chunk"])
 
 

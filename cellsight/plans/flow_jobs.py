@@ -97,6 +97,11 @@ def watchlist_from_roads(spark: SparkSession, d: str, roads=DEFAULT_ROADS) -> Da
     return quality.watchlist_from_roads(_cells(spark, d), roads)
 
 
+def city_to_city_flow(spark: SparkSession, d: str) -> DataFrame:
+    """People moving from city to city, from each day to the next."""
+    return flows.city_to_city_flow(read_table(spark, d, "sightings"), read_table(spark, d, "cell_sites"))
+
+
 # -- reference SQL (DuckDB, tables as views under their own names) ------------
 
 def _win(col: str, size: int) -> str:
@@ -195,7 +200,7 @@ WHERE road_code IN ('G4', 'S21') AND lower(trim(status)) = 'active'
 PHONE_HOME_CELL_SQL = """
 SELECT phone, cgi, night_sightings, nights FROM (
   SELECT phone, cgi, count(*) AS night_sightings,
-         count(DISTINCT floor("lastTime" / 86400000)) AS nights,
+         count(DISTINCT floor(("lastTime" + 2 * 3600000) / 86400000)) AS nights,
          row_number() OVER (PARTITION BY phone ORDER BY count(*) DESC, cgi) AS r
   FROM sightings
   WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL
@@ -204,3 +209,15 @@ SELECT phone, cgi, night_sightings, nights FROM (
   GROUP BY phone, cgi)
 WHERE r = 1
 """
+
+#: City of each phone's latest sighting on a day, paired with that of the next day.
+CITY_TO_CITY_FLOW_SQL = """
+WITH days AS (
+  SELECT phone, floor("lastTime" / 86400000)::BIGINT AS day, city,
+         row_number() OVER (PARTITION BY phone, floor("lastTime" / 86400000) ORDER BY "lastTime" DESC, s.cgi) AS r
+  FROM sightings s JOIN cell_sites c ON s.cgi = c.cgi
+  WHERE phone IS NOT NULL AND "lastTime" IS NOT NULL AND city IS NOT NULL)
+SELECT a.day * 86400000 AS day_start, a.city AS from_city, b.city AS to_city, count(*) AS phones
+FROM days a JOIN days b ON a.phone = b.phone AND b.day = a.day + 1 AND a.r = 1 AND b.r = 1
+GROUP BY ALL
+"""

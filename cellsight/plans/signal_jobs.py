@@ -95,6 +95,11 @@ def dedup_resent_lines(spark: SparkSession, tables_dir: str, zone: str = "UTC")
     return line_ops.distinct_kept_lines(parse_lines(_signal_log(spark, tables_dir).select("value"), zone))
 
 
+def delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time for which a gateway delivered no raw file."""
+    return line_ops.delivery_gaps(read_table(spark, tables_dir, "signal_log"))
+
+
 # -- reference SQL (DuckDB, tables as views under their own names) ------------
 # Each statement states what the job above returns, computed independently of
 # the Spark expressions, for tests that compare the two.
@@ -185,3 +190,18 @@ FROM (VALUES ('kept'), ('too_few_fields'), ('bad_time')) o(outcome)
 LEFT JOIN (SELECT coalesce(reason, 'kept') AS outcome, count(*) AS lines FROM ({PARSED_LINES_SQL}) GROUP BY 1) c
   ON o.outcome = c.outcome
 """
+
+#: Ten-minute windows without a file, per gateway, joined to runs.
+DELIVERY_GAPS_SQL = """
+WITH seen AS (
+  SELECT DISTINCT split_part(file_name, '-', 2) AS gateway,
+         epoch_ms(strptime(regexp_extract(file_name, '([0-9]{12})', 1), '%Y%m%d%H%M')) // 600000 AS w
+  FROM signal_log WHERE starts_with(file_name, 'data-')),
+missing AS (
+  SELECT g.gateway, t.w FROM (SELECT DISTINCT gateway FROM seen) g,
+         (SELECT unnest(range(min(w), max(w) + 1)) AS w FROM seen) t
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.gateway = g.gateway AND s.w = t.w)),
+runs AS (SELECT gateway, w, w - row_number() OVER (PARTITION BY gateway ORDER BY w) AS run FROM missing)
+SELECT gateway, min(w) * 600000 AS gap_start, (max(w) + 1) * 600000 AS gap_end, count(*) AS missing
+FROM runs GROUP BY gateway, run
+"""

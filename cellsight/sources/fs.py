@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,11 +13,6 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a data file or holds a visible (non-underscore) file or folder.
 
@@ -57,30 +53,30 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(jpath).getLength())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename of a file or folder on file systems that support it."""
-    fs, jsrc = _fs_and_path(spark, src)
-    _, jdst = _fs_and_path(spark, dst)
-    fs.mkdirs(jdst.getParent())
-    return bool(fs.rename(jsrc, jdst))
-
+def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a file unless the new name is taken (False then). Other errors are raised."""
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        jvm.java.net.URI(_fs_and_path(spark, dst)[0].getUri().toString()), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst), options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
 
-def create_marker(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Create a small file, failing (False) if it already exists.
 
-    Creation without overwrite is atomic, which makes a marker file a
-    commit point that only one writer can win.
-    """
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file."""
     fs, jpath = _fs_and_path(spark, path)
-    try:
-        out = fs.create(jpath, False)
-    except Exception:
-        return False
+    out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

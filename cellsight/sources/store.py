@@ -10,30 +10,36 @@ string is stored in Spark's default partition and reads back with a null
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.schemas import RECORD_COLUMNS, RECORD_SCHEMA, STORE_READ_SCHEMA
-from cellsight.sources import fs
+from cellsight.sources import commits, fs
 
+#: Bytes that a record takes in a compressed file, for planning file counts; measured files stay below it.
+STORED_ROW_BYTES = 16
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a cell-partitioned (or flat) record folder as ``cgi, lastTime, phone``."""
-    if not fs.has_data_files(spark, path):
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(STORE_READ_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
+def _read(spark: SparkSession, paths: list[str], base: str | None = None) -> DataFrame:
+    reader = spark.read.schema(STORE_READ_SCHEMA)
+    return (reader.option("basePath", base) if base else reader).parquet(*paths).select(*RECORD_COLUMNS)
 
-def read_store_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read several record folders (or files) as one relation, with the fixed schema."""
-    present = [p for p in paths if fs.has_data_files(spark, p)]
-    if not present:
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    frames = [spark.read.schema(STORE_READ_SCHEMA).parquet(p).select(*RECORD_COLUMNS) for p in present]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """All records of a store as ``cgi, lastTime, phone``.
+
+    These are the records in the folder itself (cell-partitioned or flat) and
+    those of its committed loads, if it has any. All loads are one scan,
+    however many there are.
+    """
+    version = commits.current(spark, path)
+    parts = [_read(spark, [p]) for p in [*[path] * version.own, *version.adopted] if fs.has_data_files(spark, p)]
+    if version.loads:
+        base = f"{path}/{commits.LOADS}"
+        parts.append(_read(spark, [f"{base}/{load}" for load in version.loads], base))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RECORD_SCHEMA)
 
 
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
@@ -43,27 +49,28 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def write_store(
-    records: DataFrame,
-    path: str,
-    mode: str = "append",
-    max_records_per_file: int | None = None,
-) -> None:
+def write_store(records: DataFrame, path: str, mode: str = "append", file_bytes: int | None = None) -> None:
     """Write records partitioned by cell.
 
-    Rows are rebalanced by cell first, so each cell gets one file per write
+    Rows are rebalanced by cell first, so each cell gets few files per write
     instead of one per input task; adaptive execution splits a hot cell's
     partition into several files rather than funnelling it through one task.
+
+    With ``file_bytes``, each cell gets exactly the files that its rows need
+    at that size: cells are counted first, and a cell's rows are dealt over
+    that many buckets.
     """
-    writer = (
-        records.select(*RECORD_COLUMNS)
-        .hint("rebalance", "cgi")
-        .write.partitionBy("cgi")
-        .mode(mode)
-    )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.parquet(path)
+    rows = records.select(*RECORD_COLUMNS)
+    if file_bytes:
+        needed = F.ceil(F.col("n") * STORED_ROW_BYTES / F.lit(file_bytes)).cast("int")
+        cells = rows.groupBy(F.col("cgi").alias("cell")).agg(F.count(F.lit(1)).alias("n")).select("cell", needed.alias("files"))
+        bucket = F.pmod(F.xxhash64("phone", "lastTime"), F.col("files")).cast("int")
+        dealt = rows.join(cells, F.col("cgi").eqNullSafe(F.col("cell"))).withColumn("bucket", bucket)
+        buckets = max(1, rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = dealt.repartition(buckets, "cgi", "bucket").select(*RECORD_COLUMNS)
+    else:
+        rows = rows.hint("rebalance", "cgi")
+    rows.write.partitionBy("cgi").mode(mode).parquet(path)
 
 
 def append_flat(records: DataFrame, path: str, mode: str = "append") -> None:
@@ -71,10 +78,6 @@ def append_flat(records: DataFrame, path: str, mode: str = "append") -> None:
     records.write.mode(mode).parquet(path)
 
 
-def empty_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RECORD_SCHEMA)
-
-
 def cgi_as_stored(col: str = "cgi"):
     """The cell as it reads back from the store: the empty string becomes null."""
     return F.when(F.col(col) != "", F.col(col))

@@ -26,17 +26,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.functions.parsing import kept_records, kept_rows, parse_lines, rejected_rows
-from cellsight.functions.timewin import HALF_HOUR_MS, TWENTY_MINUTES_MS, window_start
+from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS, TWENTY_MINUTES_MS, window_start
 from cellsight.operators import sequences
+from cellsight.operators.lines import file_window_start
 from cellsight.operators.records import watchlist_join
+from cellsight.plans import versioned
 from cellsight.schemas import BAD_TIME, KEPT, RECORD_COLUMNS, TOO_FEW_FIELDS
 from cellsight.sources import fs
 from cellsight.sources.store import read_flat, read_store
 
+#: The stretch of time that a raw file covers.
+FILE_WINDOW_MS = 600_000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -102,28 +107,20 @@ def incremental_ingest(spark: SparkSession, paths: StreamPaths, quarantine: str,
                        max_files_per_trigger: int = 100) -> None:
     """Append newly landed files to the cell-partitioned store; rejects go to quarantine.
 
-    Two queries over the same landing folder, each with its own checkpoint
-    and exactly-once file sink: records partitioned by cell, and rejected
-    lines with their reason.
+    Each file is read and parsed once. A micro-batch becomes one commit of
+    the store that also notes the batch, so a batch replayed after a stop adds
+    nothing; its rejected lines replace those of the stopped try. The store
+    may hold records of batch loads as well, and can get more at any time.
     """
-    parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    # Cluster each micro-batch by cell, so it adds one file per touched cell
-    # instead of one per (task, cell); a batch is bounded by max_files_per_trigger.
-    kept = kept_records(parsed).repartition("cgi")
-    _run(
-        kept.writeStream.format("parquet")
-        .partitionBy("cgi")
-        .option("path", paths.output)
-        .option("checkpointLocation", f"{paths.checkpoint}/records")
-        .outputMode("append")
-    )
-    rejects = rejected_rows(parsed, ["file_name", "value"])
-    _run(
-        rejects.writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", f"{paths.checkpoint}/rejects")
-        .outputMode("append")
-    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(batch, zone).persist(StorageLevel.MEMORY_AND_DISK)
+        _batch_folder_writer(quarantine)(rejected_rows(parsed, ["file_name", "value"]), batch_id)
+        versioned.commit_stream_batch(spark, paths.output, kept_records(parsed), paths.checkpoint, batch_id)
+        parsed.unpersist()
+
+    lines = raw_line_stream(spark, paths.landing, max_files_per_trigger)
+    _run(lines.writeStream.option("checkpointLocation", f"{paths.checkpoint}/records").foreachBatch(store))
 
 
 def read_ingested(spark: SparkSession, store: str) -> DataFrame:
@@ -277,22 +274,28 @@ def read_sessions(spark: SparkSession, path: str, max_gap_ms: int = HALF_HOUR_MS
     return sequences.sessions(rows, max_gap_ms).select("phone", "session_start", "session_end", "records", "cells")
 
 
-def late_drop_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC", lateness: str = "2 hours",
+def late_drop_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC", lateness_ms: int = 2 * HOUR_MS,
                             size_ms: int = TWENTY_MINUTES_MS, max_files_per_trigger: int = 100) -> None:
-    """20-minute cell counts emitted once the watermark passes; lines later than that are dropped.
-
-    Append mode: a window's row is written once, when the event-time
-    watermark (largest time seen minus ``lateness``) passes its end. Lines
-    for windows already closed are dropped by the watermark and show up in
-    the query's progress as rows dropped by watermark.
+    """20-minute cell counts, each written once when its window has closed; lines that come too late are dropped.
+
+    A line is late if its time is over ``lateness`` before the delivery time
+    in its file's name. Which lines count so depends only on the lines, not on
+    how files are grouped into batches. Times after the file's own ten minutes
+    are clock errors and aren't counted, so they can't close windows early.
+    Files must be read in the order of delivery; the watermark then never
+    passes a window that can still get lines.
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    rows = kept_records(parsed).where(F.col("cgi") != "").withColumn(
-        "event_time", F.timestamp_millis("lastTime")
+    delivered = file_window_start(F.col("file_name"))
+    age = delivered - F.col("lastTime")
+    rows = (
+        kept_rows(parsed, ["file_name", *RECORD_COLUMNS])
+        .where((F.col("cgi") != "") & (age <= lateness_ms) & (age > -FILE_WINDOW_MS))
+        .withColumn("event_time", F.timestamp_millis("lastTime"))
     )
     counts = (
-        rows.withWatermark("event_time", lateness)
+        rows.withWatermark("event_time", f"{(lateness_ms + FILE_WINDOW_MS) // 1000} seconds")
         .groupBy("cgi", F.window("event_time", f"{size_ms // 1000} seconds"))
         .agg(F.count(F.lit(1)).alias("records"), F.approx_count_distinct("phone", 0.01).alias("phones_estimate"))
         .select("cgi", F.unix_millis(F.col("window.start")).alias("window_start"), "records", "phones_estimate")

@@ -1,6 +1,7 @@
 """Graph algorithms against brute force, and sequence operators against chunk size."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cellsight.operators import companions, graph, sequences
@@ -129,3 +130,20 @@ def test_transition_components_query_matches_union_find(spark, tables):
     links = [(r.from_cgi, r.to_cgi) for r in t.where(F.col("phones") >= 3).collect()]
     got = {r.cgi: (r.component, r.size) for r in movement_jobs.cell_transition_components(spark, tables).collect()}
     assert got == _union_find(links)
+
+
+def test_broken_clocks_do_not_widen_chunks(spark):
+    """10,000 made-up rows of one phone in a day, with and without a time decades off and one in the year 9999."""
+    rows = spark.range(10_000).select(F.lit("p").alias("phone"), F.lit("c").alias("cgi"), (F.col("id") * 8000 + 1_709_500_000_000).alias("lastTime"))
+    odd = spark.createDataFrame([("p", "c", 0), ("p", "c", 253_402_300_799_000)], "phone string, cgi string, lastTime bigint")
+    largest = []
+    for data in (rows, rows.unionByName(odd)):
+        chunks = sequences.sequence_rows(data, target_rows=100).groupBy("phone", "_chunk").count()
+        largest.append(chunks.agg(F.max("count")).first()[0])
+    assert largest[0] == largest[1] <= 110
+
+
+def test_unfinished_scores_raise(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("a", "c", 2)], "src string, dst string, weight int")
+    with pytest.raises(RuntimeError, match="still change"):
+        graph.pagerank(edges, damping=0.99, max_iter=10)

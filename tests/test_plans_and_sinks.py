@@ -2,14 +2,16 @@
 
 import os
 import tempfile
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellsight.functions.parsing import parse_lines
 from cellsight.operators.records import phone_filter, time_range_filter, watchlist_cells, watchlist_join
 from cellsight.plans import extract_jobs, ingest, signal_jobs, store_jobs, versioned
-from cellsight.sources import fs
-from cellsight.sources.store import read_flat, read_store, write_store
+from cellsight.sources import commits, fs
+from cellsight.sources.store import STORED_ROW_BYTES, read_flat, read_store, write_store
 
 
 def _plan(df) -> str:
@@ -130,17 +132,15 @@ def test_restartable_ingest_survives_a_stop_and_reruns(spark, tables):
     first, later = files[: len(files) // 2], files[len(files) // 2 :]
     root = _tmp() + "/ledgered"
     part = lines.where(F.col("file_name").isin(first))
-    try:
-        store_jobs.restartable_ingest(spark, part, root, fail_after_write=True)
-    except RuntimeError:
-        pass
-    assert store_jobs.read_batched_store(spark, root).count() == 0
+    with mock.patch.object(commits, "publish", side_effect=OSError("stopped before the commit")), pytest.raises(OSError):
+        store_jobs.restartable_ingest(spark, part, root)
+    assert read_store(spark, root).count() == 0
     assert store_jobs.restartable_ingest(spark, part, root) == len(first)
     assert store_jobs.restartable_ingest(spark, part, root) == 0
     assert store_jobs.restartable_ingest(spark, lines, root) == len(later)
     once = _tmp() + "/once"
     ingest.ingest(lines, once)
-    a = sorted((tuple(r) for r in store_jobs.read_batched_store(spark, root).collect()), key=repr)
+    a = sorted((tuple(r) for r in read_store(spark, root).collect()), key=repr)
     b = sorted((tuple(r) for r in read_store(spark, once).collect()), key=repr)
     assert a == b
 
@@ -149,7 +149,8 @@ def test_versioned_commit_is_exclusive_and_merge_idempotent(spark):
     root = _tmp() + "/versioned"
     recs = spark.createDataFrame([("a", 1, "p"), (None, None, None), (None, None, None)], "cgi string, lastTime bigint, phone string")
     assert versioned.commit_replace(spark, root, recs) == 1
-    assert not fs.create_marker(spark, f"{root}/_commits/000001")
+    with pytest.raises(commits.CommitConflict):
+        commits.publish(spark, root, commits.Version())
     batch = spark.createDataFrame([("a", 1, "p"), (None, None, None), ("b", 2, "q"), ("b", 2, "q")], "cgi string, lastTime bigint, phone string")
     once = store_jobs.merge_records(spark, root, batch)
     assert once.count() == 4
@@ -157,8 +158,9 @@ def test_versioned_commit_is_exclusive_and_merge_idempotent(spark):
     twice = store_jobs.merge_records(spark, root, batch)
     assert versioned.current_version(spark, root) == 2
     assert sorted((tuple(r) for r in twice.collect()), key=repr) == sorted((tuple(r) for r in once.collect()), key=repr)
-    # An uncommitted folder (a writer that stopped before its marker) is never read.
-    store_jobs.write_store(batch, f"{root}/data/stray")
+    # What a writer leaves that stopped before or during its commit is never read.
+    write_store(batch, f"{root}/_loads/load=stray")
+    fs.write_small_text(spark, f"{root}/_commits/.half", "{")
     assert versioned.read_current(spark, root).count() == 4
 
 
@@ -173,8 +175,54 @@ def test_compaction_keeps_rows_and_limits_files(spark, tables):
     per_cell = {}
     for d in fs.list_dirs(spark, current):
         per_cell[d] = len([f for f in fs.list_files(spark, f"{current}/{d}") if f.endswith(".parquet")])
-    assert per_cell and max(per_cell.values()) >= 1
-    assert sum(1 for n in per_cell.values() if n == 1) >= len(per_cell) - 3
+    rows = {r.cgi: r.n for r in out.groupBy("cgi").agg(F.count("*").alias("n")).collect()}
+    wanted = {f"cgi={c or '__HIVE_DEFAULT_PARTITION__'}": -(-n * STORED_ROW_BYTES // 65536) for c, n in rows.items()}
+    assert all(1 <= per_cell[c] <= n for c, n in wanted.items())
+
+
+def test_compaction_splits_only_the_hot_cell(spark):
+    """120 small cells and a crowded one, with shuffle blocks that adaptive execution would like to split."""
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") < 12_000, F.concat(F.lit("c"), F.col("id") % 120)).otherwise("hot").alias("cgi"),
+        F.col("id").alias("lastTime"), F.col("id").cast("string").alias("phone"),
+    )
+    root = _tmp() + "/split"
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        versioned.commit_replace(spark, root, rows.repartition(12), file_bytes=128 * 1024)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    (folder,) = versioned.folders(spark, root)
+    files = {d: len([f for f in fs.list_files(spark, f"{folder}/{d}") if f.endswith(".parquet")]) for d in fs.list_dirs(spark, folder)}
+    assert files.pop("cgi=hot") > 1 and set(files.values()) == {1} and len(files) == 120
+
+
+def test_overlapping_ingests_load_each_file_once(spark):
+    """Another run loads the same made-up files between this run's look at the store and its commit."""
+    lines = spark.createDataFrame([(f"data-{i}", f"0,10{i},,,,,,,,2024-03-04 10:00:0{i},7-1") for i in range(5)], "file_name string, value string")
+    root, commit = _tmp() + "/overlap", versioned.commit_files
+    calls = []
+
+    def late(*args):
+        calls.append(1)
+        if len(calls) == 1:
+            assert store_jobs.restartable_ingest(spark, lines, root) == 5
+        return commit(*args)
+
+    with mock.patch.object(versioned, "commit_files", late):
+        assert store_jobs.restartable_ingest(spark, lines, root) == 0
+    assert read_store(spark, root).count() == 5
+
+
+def test_batch_and_stream_share_a_store(spark):
+    """Plain appends, committed appends and a replayed stream batch all add up, each once."""
+    root = _tmp() + "/shared"
+    row = spark.createDataFrame([("7-1", 1, "p")], "cgi string, lastTime bigint, phone string")
+    write_store(row, root)
+    for batch in (0, 1, 1):
+        versioned.commit_stream_batch(spark, root, row, "stream", batch)
+    ingest.ingest(spark.createDataFrame([("0,p,,,,,,,,2024-03-04 10:00:00,7-1",)], "value string"), root)
+    assert read_store(spark, root).count() == 4
 
 
 def test_store_write_is_one_file_per_small_cell(spark, tables):
