@@ -2,9 +2,9 @@
 
 Two zstandard dictionaries are trained: one on the phrasing of toxic texts, one on ordinary text. A window that
 compresses better with the toxic dictionary than with the ordinary one speaks for toxicity. Windows are single words:
-abuse is often one word in a long clean text, and a word met before needs no new compression. They are spelled in
-16-bit characters, so that a match saves clearly more than the noise of the format. Thresholds on the difference are
-calibrated on the labelled texts.
+abuse is often one word in a long clean text, and a word met before needs no new compression. They are spelled as
+overlapping groups of three letters: a dictionary that has the word saves all of it, one that only has other words with
+some of its letters saves little. Thresholds on the difference are calibrated on the labelled texts.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ ORDINARY_BYTES, CLASS_BYTES = 8192, 2048
 #: A word marks toxic texts if so many of them have it, and so many times the share of ordinary ones.
 LEAST_TEXTS, LEAST_RATIO = 4, 8
 #: Bytes saved from which a window counts.
-STEPS = (2, 3, 4, 5, 6, 8)
+STEPS = (2, 4, 6, 8, 10, 12, 14)
 #: How much worse it is to reject a clean text than to miss a toxic one.
 CAUTION = 4.0
+_LETTERS = 3
 _LEVEL = 9
 _SIGNS = ".,;:!?\"'()*"
 #: The compressor looks for no match in the last bytes of its input, so each window ends with these.
@@ -49,7 +50,9 @@ class ToxicityModel:
 
 
 def _window(word: str) -> bytes:
-    return f" {word.lower().strip(_SIGNS)} ".encode("utf-16-le", "surrogatepass")
+    spelled = f" {word.lower().strip(_SIGNS)} "
+    groups = (spelled[i : i + _LETTERS] for i in range(max(1, len(spelled) - _LETTERS + 1)))
+    return "".join(groups).encode("utf-8", "surrogatepass")
 
 
 def _dictionary(windows: Sequence[bytes], size: int) -> bytes:
@@ -102,10 +105,22 @@ class _Scorer:
         return sigmoid(self.features(texts) @ self._weights[1:] + self._weights[0])
 
 
+def _without_near_copies(texts: list[list[str]]) -> list[list[str]]:
+    """The texts of which at least half the three-word runs are new: many copies of one text tell no more than one."""
+    seen: set[tuple[str, ...]] = set()
+    kept = []
+    for words in texts:
+        runs = set(zip(words, words[1:], words[2:], strict=False))
+        if 2 * len(runs & seen) <= len(runs):
+            kept.append(words)
+        seen |= runs
+    return kept
+
+
 def fit_toxicity(texts: Sequence[str], toxic: Sequence[int]) -> ToxicityModel:
     """Fit the dictionaries and the calibration on labelled texts. Without toxic texts, everything scores near 0."""
     split = [[w.lower().strip(_SIGNS) for w in t.split()] for t in texts]
-    groups = [[w for w, y in zip(split, toxic, strict=True) if bool(y) == kind] for kind in (False, True)]
+    groups = [_without_near_copies([w for w, y in zip(split, toxic, strict=True) if bool(y) == kind]) for kind in (False, True)]
     ordinary, rude = (Counter(w for words in group for w in set(words)) for group in groups)
     common = {w: (n + 1) / max(1, len(groups[0])) for w, n in ordinary.items()}
     marks = {
