@@ -1,9 +1,9 @@
 """Pack documents into training sequences together with lexically similar ones.
 
-Each task deals its documents into shards and builds an inverted index with BM25 weights for each. A seed document
-starts a sequence; the index returns its best neighbours that are still unused, and they fill the sequence one after
-another. The last one is cut where the sequence ends and its rest starts the next. Document frequencies and the mean
-length come from all documents. Only statistics of a fixed size are gathered; no text is shuffled.
+Documents are first dealt into shards of similar ones, so that related documents meet wherever they were stored. Each
+shard gets an inverted index with BM25 weights. A seed document starts a sequence; the index returns its best
+neighbours that are still unused, and they fill the sequence one after another. The last one is cut where the sequence
+ends and its rest starts the next. Document frequencies and the mean length come from all documents.
 """
 
 from __future__ import annotations
@@ -18,63 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.llm.bpe import encoder
-from cellsight.llm.text_arrays import texts_of, word_hashes
+from cellsight.llm.shards import TERM_BITS, TermStatistics, document_terms, in_shards, term_statistics
+from cellsight.llm.text_arrays import texts_of
 from cellsight.llm.vocabularies import vocabulary_file
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-#: Words fall into this many terms by their hash, so that corpus statistics have a fixed size.
-TERM_BITS = 17
-#: A shard takes documents until it has so many tokens.
-SHARD_TOKENS = 4_000_000
+#: The text of a shard, about 4 million tokens or more.
+SHARD_BYTES = 16_000_000
+#: What a task holds at once. Only a shard with a row that is repeated very often, or with hardly any known words, has more.
+HELD_TOKENS = 16_000_000
 #: Terms of the seed that are looked up, those with the greatest weight first.
 QUERY_TERMS = 12
-_K1, _B = 1.2, 0.75
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-@dataclass(frozen=True)
-class TermStatistics:
-    """Over all documents: the weight of each term by its document frequency, and the mean number of words."""
-
-    rarity: np.ndarray
-    mean_words: float
-
-
-def _document_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms of each text: text, term, occurrences; and the texts' numbers of words."""
-    hashes, counts = word_hashes(texts, fold_case=True)
-    terms = (hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    keys, times = np.unique((np.repeat(np.arange(len(texts)), counts) << TERM_BITS) | terms, return_counts=True)
-    return keys >> TERM_BITS, keys & ((1 << TERM_BITS) - 1), times, counts
-
-
-def term_statistics(documents: DataFrame) -> TermStatistics:
-    """Count the documents with each term. Every task sends one count a term at most."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((1 << TERM_BITS) + 2, np.int64)
-        for batch in batches:
-            _, terms, _, words = _document_terms(texts_of(batch.column(0)))
-            totals[:-2] += np.bincount(terms, minlength=1 << TERM_BITS)
-            totals[-2:] += len(words), words.sum()
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], ["term", "n"])
-
-    counted = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros((1 << TERM_BITS) + 2)
-    totals[counted["term"].to_numpy()] = counted["n"].to_numpy()
-    having, n, words = totals[:-2], totals[-2], totals[-1]
-    return TermStatistics(np.log1p((n - having + 0.5) / (having + 0.5)).astype(np.float32), float(words / max(n, 1)))
-
-
 class _Shard:
     """An inverted index of some documents that returns unused neighbours."""
 
     def __init__(self, texts: list[str], statistics: TermStatistics) -> None:
-        owner, term, times, words = _document_terms(texts)
-        size = _K1 * (1 - _B + _B * words / max(statistics.mean_words, 1))
-        weight = (statistics.rarity[term] * times * (_K1 + 1) / (times + size[owner])).astype(np.float32)
+        owner, term, times, words = document_terms(texts)
+        weight = statistics.weights(owner, term, times, words)
         order = np.argsort(term, kind="stable")
         self._posted, self._weights = owner[order], weight[order]
         bounds = np.searchsorted(term[order], np.arange((1 << TERM_BITS) + 1))
@@ -155,12 +119,12 @@ def _pack(texts: list[str], ids: list[np.ndarray], statistics: TermStatistics, s
                 seed = fill(seed)
 
 
-def packed(documents: DataFrame, vocabulary: str) -> DataFrame:
+def packed(documents: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Pack the tokens of all documents (doc_id, text), each followed by an end token, into sequences of 2048.
 
     Returns a row for each piece: doc_id, start (tokens of the document before it), length, doc_tokens, sequence_id,
     offset (its place in the sequence) and ids (little-endian unsigned 32-bit). Null and empty texts are a single end
-    token; rows with a null or repeated doc_id are packed each. Sequences are full but for the last ones of a task,
+    token; rows with a null or repeated doc_id are packed each. Sequences are full but for the last ones of a shard,
     whose lengths are powers of two. Other columns are ignored.
     """
     statistics = term_statistics(documents)
@@ -188,7 +152,7 @@ def packed(documents: DataFrame, vocabulary: str) -> DataFrame:
                 texts.append(text)
                 ids.append(np.append(tokens, END_OF_TEXT).astype(np.int32))
                 waiting += len(ids[-1])
-                if waiting >= SHARD_TOKENS:
+                if waiting >= HELD_TOKENS:
                     _pack(texts, ids, statistics, sequences)
                     sequences.close()
                     yield rows()
@@ -199,7 +163,7 @@ def packed(documents: DataFrame, vocabulary: str) -> DataFrame:
             sequences.close()
             yield rows()
 
-    return documents.select("doc_id", "text").mapInArrow(pack, _PIECES)
+    return in_shards(documents, shard_bytes).mapInArrow(pack, _PIECES)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -74,3 +74,17 @@ def test_neighbours_share_words(spark):
     pieces = packed(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), vocabulary_file("word_bpe_49k.json"))
     topics_of = pieces.groupBy("sequence_id").agg(F.count_distinct(F.col("doc_id") % 3).alias("n")).toPandas()
     assert (topics_of["n"] == 1).mean() > 0.6
+
+
+def test_neighbours_meet_from_all_partitions(spark):
+    """Texts on made-up topics are stored far apart and fill several shards; how they are stored changes nothing."""
+    rng = random.Random(6)
+    topics = [[f"{t}{i}" for i in range(60)] for t in ("sea", "car", "tax", "art", "war", "sun", "ice", "oak")]
+    rows = [(i, " ".join(rng.choice(topics[i % 8]) for _ in range(200))) for i in range(320)]
+    documents, path = spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_file("word_bpe_49k.json")
+    found = [packed(documents.repartition(n, "doc_id"), path, shard_bytes=100_000).toPandas() for n in (16, 3)]
+    places = [sorted(zip(f["doc_id"], f["start"], f["sequence_id"], f["offset"], strict=True)) for f in found]
+    assert places[0] == places[1] and {p[0] for p in places[0]} == set(range(320))
+    assert len(set(found[0]["sequence_id"] // 2**32)) > 2
+    topics_of = found[0].assign(topic=found[0]["doc_id"] % 8).groupby("sequence_id")["topic"].nunique()
+    assert (topics_of == 1).mean() > 0.6
