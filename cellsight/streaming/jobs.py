@@ -283,11 +283,13 @@ def late_drop_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str =
     how files are grouped into batches. Times after the file's own ten minutes
     are clock errors and aren't counted, so they can't close windows early.
     Files must be read in the order of delivery; the watermark then never
-    passes a window that can still get lines.
+    passes a window that can still get lines. A file whose name has no
+    readable time stops the stream with an error.
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
-    delivered = file_window_start(F.col("file_name"))
+    no_time = F.raise_error(F.concat(F.lit("No delivery time in the file name "), F.coalesce("file_name", F.lit("null"))))
+    delivered = F.coalesce(file_window_start(F.col("file_name")), no_time.cast("long"))
     age = delivered - F.col("lastTime")
     rows = (
         kept_rows(parsed, ["file_name", *RECORD_COLUMNS])
