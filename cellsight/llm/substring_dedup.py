@@ -1,8 +1,7 @@
-"""Passages that repeat from earlier documents, by relative Lempel-Ziv parsing.
+"""Passages that repeat from earlier documents, by fingerprints of content-defined phrases.
 
-Every document is factored into phrases against the phrases of all documents as the reference. A phrase starts and
-ends at places that its own words fix, so the same passage falls into the same phrases in every document, and a
-greedy factor is a run of phrases that an earlier document has. Where a repeated passage begins or ends, the phrase
+Every document is cut into phrases, and equal phrases of all documents are found by their hash. A phrase starts and
+ends at places that its own words fix, so the same passage falls into the same phrases in every document. Where a repeated passage begins or ends, the phrase
 around its boundary differs between documents although they share a part of it; there the windows of 50 words are
 compared one by one. Together this finds exactly the words that lie in a window which an earlier document also has.
 
