@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.llm.labelled import labelled_texts, remainder, sample_per_label
-from cellsight.llm.text_arrays import WordValues, codes_of, range_hashes, texts_of
+from cellsight.llm.text_arrays import WordValues, codes_of, ragged, range_hashes, texts_of
 from cellsight.llm.vocabularies import vocabulary_file
 
 UNDETERMINED = "und"
 #: Labelled texts of each language that the model is fitted on.
 TEXTS_PER_LANGUAGE = 500
-#: The longest piece, and the longest stretch of a word that is cut into pieces at once; longer words take several.
-PIECE_CHARS, STRETCH_CHARS = 8, 24
+#: Characters of the words that are summed at once, each word taken as long as the longest of them.
+_PART_CHARS = 250_000
 #: Of a piece that the fit never met, in pieces.
 _SMOOTHING = 0.01
 _ROUNDS = 3
@@ -44,65 +44,87 @@ class LanguageModel:
 
 
 @lru_cache(maxsize=2)
-def _pieces(vocabulary: str) -> np.ndarray:
-    """Sorted hashes of the vocabulary's pieces; an id of a piece is its place. All unknown characters share the last id."""
+def _pieces(vocabulary: str) -> tuple[np.ndarray, list[int]]:
+    """Sorted hashes of the vocabulary's pieces, and their lengths; an id of a piece is its place.
+
+    All unknown characters share the id after the last.
+    """
     known = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
-    texts = sorted({p for i in range(known.get_piece_size()) if 0 < len(p := known.id_to_piece(i)) <= PIECE_CHARS})
+    texts = sorted({p for i in range(known.get_piece_size()) if (p := known.id_to_piece(i))})
     lengths = np.array([len(p) for p in texts])
     ends = np.cumsum(lengths)
-    return np.sort(range_hashes(codes_of(["".join(texts)]), ends - lengths, ends))
+    return np.sort(range_hashes(codes_of(["".join(texts)]), ends - lengths, ends)), sorted({1, *lengths.tolist()})
 
 
-class _Lattice:
-    """All pieces in the stretches of some words, for the forward and backward sums."""
+class Lattice:
+    """All pieces in some words, for the forward and backward sums. A state is a place in a word: place * words + word."""
 
     def __init__(self, words: Sequence[str], vocabulary: str) -> None:
-        stretches = [(i, w[at : at + STRETCH_CHARS]) for i, word in enumerate(words) for w in [_START + word.lower()] for at in range(0, len(w), STRETCH_CHARS)]
-        self.owners = np.array([i for i, _ in stretches])
-        self.lengths = np.array([len(s) for _, s in stretches])
-        starts = np.cumsum(self.lengths) - self.lengths
-        codes, hashes = codes_of(["".join(s for _, s in stretches)]), _pieces(vocabulary)
-        #: For each place and length of a piece that starts there: the stretches that have it, and its id.
-        self.arcs: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-        for at in range(int(self.lengths.max(initial=0))):
-            for size in range(1, PIECE_CHARS + 1):
-                fit = np.flatnonzero(self.lengths >= at + size)
-                wanted = range_hashes(codes, starts[fit] + at, starts[fit] + at + size)
-                ids = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-                found = hashes[ids] == wanted
-                if size == 1:
-                    ids, found = np.where(found, ids, len(hashes)), np.ones(len(ids), bool)
-                if found.any():
-                    self.arcs.append((at, size, fit[found], ids[found]))
-
-    def forward(self, probabilities: np.ndarray) -> np.ndarray:
-        sums = np.zeros((int(self.lengths.max(initial=0)) + 1, len(self.lengths), probabilities.shape[1]))
-        sums[0] = 1
-        for at, size, rows, ids in self.arcs:
-            sums[at + size, rows] += sums[at, rows] * probabilities[ids]
-        return sums
-
-    def totals(self, sums: np.ndarray) -> np.ndarray:
-        """The probability of each stretch in each language."""
-        return sums[self.lengths, np.arange(len(self.lengths))]
+        texts = [_START + word.lower() for word in words]
+        lengths = np.array([len(t) for t in texts])
+        starts = np.cumsum(lengths) - lengths
+        codes, (hashes, sizes) = codes_of(["".join(texts)]), _pieces(vocabulary)
+        self._words, self._states = len(words), (int(lengths.max(initial=0)) + 1) * len(words)
+        self._last = lengths * len(words) + np.arange(len(words))
+        arcs = []
+        for size in sizes:
+            fit = np.flatnonzero(lengths >= size)
+            places = lengths[fit] - size + 1
+            word, at = np.repeat(fit, places), ragged(np.zeros(len(fit), int), places)
+            wanted = range_hashes(codes, starts[word] + at, starts[word] + at + size)
+            ids = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+            found = hashes[ids] == wanted
+            if size == 1:
+                ids, found = np.where(found, ids, len(hashes)), np.ones(len(ids), bool)
+            state = at[found] * len(words) + word[found]
+            arcs.append(np.stack([state, state + size * len(words), ids[found]]))
+        self._arcs = np.concatenate(arcs, axis=1)
+
+    def _sums(self, probabilities: np.ndarray, back: bool) -> np.ndarray:
+        """Logarithms of the sums over all ways from a word's start, or back from its end; each place builds on those before it."""
+        logs = np.zeros((self._states, probabilities.shape[1]))
+        source, target = self._arcs[[1, 0]] if back else self._arcs[:2]
+        order = np.argsort(target, kind="stable")
+        source, target, ids = source[order], target[order], self._arcs[2][order]
+        first = np.flatnonzero(np.diff(target, prepend=-1))
+        states = target[first]
+        nearest = states + (self._words if back else -self._words)
+        cuts = np.append(np.flatnonzero(np.diff(states // self._words, prepend=-1)), len(states)).tolist()
+        first = np.append(first, len(target))
+        steps = list(zip(cuts[:-1], cuts[1:], strict=True))
+        for a, b in reversed(steps) if back else steps:
+            arcs = slice(first[a], first[b])
+            base = logs[nearest[a:b]]
+            ways = np.exp(logs[source[arcs]] - np.repeat(base, np.diff(first[a : b + 1]), axis=0)) * probabilities[ids[arcs]]
+            logs[states[a:b]] = base + np.log(np.add.reduceat(ways, first[a:b] - first[a], axis=0))
+        return logs
+
+    def totals(self, probabilities: np.ndarray) -> np.ndarray:
+        """The logarithm of each word's probability in each language."""
+        return self._sums(probabilities, back=False)[self._last]
 
     def expected(self, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each language uses each piece in these words, which it has `weights` times."""
-        ahead = self.forward(probabilities)
-        behind = np.zeros_like(ahead)
-        behind[self.lengths, np.arange(len(self.lengths))] = weights[self.owners] / self.totals(ahead)
-        counts = np.zeros_like(probabilities)
-        for at, size, rows, ids in reversed(self.arcs):
-            through = behind[at + size, rows] * probabilities[ids]
-            behind[at, rows] += through
-            through *= ahead[at, rows]
+        ahead, behind = self._sums(probabilities, back=False), self._sums(probabilities, back=True)
+        totals, counts = ahead[self._last], np.zeros_like(probabilities)
+        for at in range(0, self._arcs.shape[1], _PART_CHARS):
+            source, target, ids = self._arcs[:, at : at + _PART_CHARS]
+            word = source % self._words
+            used = np.exp(ahead[source] + behind[target] - totals[word]) * probabilities[ids] * weights[word]
             for k in range(counts.shape[1]):
-                counts[:, k] += np.bincount(ids, through[:, k], len(counts))
+                counts[:, k] += np.bincount(ids, used[:, k], len(counts))
         return counts
 
 
-def _in_parts(words: Sequence[str], size: int = 20_000) -> Iterator[slice]:
-    return (slice(i, i + size) for i in range(0, len(words), size))
+def _in_parts(words: Sequence[str]) -> Iterator[np.ndarray]:
+    """The places of all words, those of similar length together."""
+    lengths = np.array([len(w) + 2 for w in words], int)
+    order, start = np.argsort(lengths, kind="stable"), 0
+    while start < len(order):
+        ahead = lengths[order[start : start + _PART_CHARS // 2]]
+        size = max(1, int(np.searchsorted(ahead * np.arange(1, len(ahead) + 1), _PART_CHARS, "right")))
+        yield order[start : start + size]
+        start += size
 
 
 def fit_languages(texts: Sequence[str], languages: Sequence[str], vocabulary: str) -> LanguageModel:
@@ -113,9 +135,10 @@ def fit_languages(texts: Sequence[str], languages: Sequence[str], vocabulary: st
         k = names.index(language)
         for word in text.split():
             counts.setdefault(word.lower(), np.zeros(len(names)))[k] += 1
-    words, size = list(counts), len(_pieces(vocabulary)) + 1
+    words, size = list(counts), len(_pieces(vocabulary)[0]) + 1
     probabilities = np.full((size, len(names)), 1 / size)
-    lattices = [(_Lattice(words[part], vocabulary), np.array([counts[w] for w in words[part]])) for part in _in_parts(words)]
+    parts = [[words[i] for i in part] for part in _in_parts(words)]
+    lattices = [(Lattice(part, vocabulary), np.array([counts[w] for w in part])) for part in parts]
     for _ in range(_ROUNDS):
         used = _SMOOTHING + sum(lattice.expected(probabilities, weights) for lattice, weights in lattices)
         probabilities = used / np.sum(used, axis=0) if lattices else probabilities
@@ -133,9 +156,7 @@ class _Scorer:
             out = np.zeros((len(words), known + 1))
             out[:, known] = [bool(_LETTER.search(w)) for w in words]
             for part in _in_parts(words) if known else ():
-                lattice = _Lattice(words[part], model.vocabulary)
-                logs = np.log(np.maximum(lattice.totals(lattice.forward(probabilities)), 1e-300))
-                np.add.at(out[part, :known], lattice.owners, logs)
+                out[part, :known] = Lattice([words[i] for i in part], model.vocabulary).totals(probabilities)
             return out
 
         self._words = WordValues(values, known + 1)

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
-from cellsight.llm.languages import fit_languages, language
+from cellsight.llm.languages import Lattice, fit_languages, language
 from cellsight.llm.labelled import remainder, sample_per_label
 from cellsight.llm.nearest import nearest
 from cellsight.llm.quality import fit_quality, quality_score
@@ -53,6 +54,27 @@ def test_quality_tells_prose_from_junk(spark):
     assert all(0 <= s <= 1 for s in found)
 
 
+def test_all_segmentations_are_summed():
+    """With the same probability for every piece, against the plain recursion; the long words are made up."""
+    path, chance = vocabulary_file("piece_bpe_32k.model"), 0.1
+    known = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = {known.id_to_piece(i) for i in range(known.get_piece_size())}
+    longest = max(map(len, pieces))
+    words = ["a", "information", "Development", "straßenbahn日本", "internationalisation" * 40, "x"]
+    expected = []
+    for word in ("▁" + w.lower() for w in words):
+        logs = [0.0]
+        for end in range(1, len(word) + 1):
+            ways = [logs[at] for at in range(max(0, end - longest), end) if at == end - 1 or word[at:end] in pieces]
+            logs.append(float(np.logaddexp.reduce(ways)) + np.log(chance))
+        expected.append(logs[-1])
+    lattice = Lattice(words, path)
+    probabilities = np.full((len(pieces) + 1, 2), chance)
+    assert np.allclose(lattice.totals(probabilities), np.array(expected)[:, None])
+    used = lattice.expected(probabilities, np.ones((len(words), 2)))
+    assert np.isfinite(used).all() and len(words) < used.sum() / 2 < sum(map(len, words)) + len(words)
+
+
 def test_languages_by_their_syllables(spark):
     rng = random.Random(3)
     kinds = {"aa": "th er on an re he", "bb": "sch ung ein ver ich", "cc": "eau oui que ment"}
