@@ -3,7 +3,7 @@
 Documents are first dealt into shards of similar ones, so that related documents meet wherever they were stored. Each
 shard gets an inverted index with BM25 weights. A seed document starts a sequence; the index returns its best
 neighbours that are still unused, and they fill the sequence one after another. The last one is cut where the sequence
-ends and its rest starts the next. Document frequencies and the mean length come from all documents.
+ends and its rest starts the next. Document frequencies of words and the mean length come from all documents.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellsight.llm.bpe import encoder
-from cellsight.llm.shards import TERM_BITS, TermStatistics, document_terms, in_shards, term_statistics
-from cellsight.llm.text_arrays import texts_of
+from cellsight.llm.shards import in_shards
+from cellsight.llm.text_arrays import ragged, texts_of, word_hashes
 from cellsight.llm.vocabularies import vocabulary_file
 
 SEQUENCE_TOKENS = 2048
@@ -28,37 +27,83 @@ END_OF_TEXT = 1
 SHARD_BYTES = 16_000_000
 #: What a task holds at once. Only a shard with a row that is repeated very often, or with hardly any known words, has more.
 HELD_TOKENS = 16_000_000
-#: Terms of the seed that are looked up, those with the greatest weight first.
-QUERY_TERMS = 12
+#: Words that at least one in so many documents of a shard has are kept as a full matrix.
+_COMMON = 8
+#: Texts whose words are held one by one at a time.
+_TEXTS_AT_ONCE = 256
+#: Stands for all words together among the document frequencies.
+_ALL_WORDS = 0
+_K1, _B = 1.2, 0.75
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECE_SCHEMA = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in _PIECES.split(", ")])
+
+
+def _document_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all distinct words; for each text and word in it: text, place of the word, occurrences; words a text."""
+    parts, counts = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)]
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        hashes, words = word_hashes(texts[start : start + _TEXTS_AT_ONCE], fold_case=True)
+        distinct, which = np.unique(hashes.view(np.int64), return_inverse=True)
+        keys, times = np.unique(np.repeat(np.arange(len(words)), words) * max(1, len(distinct)) + which, return_counts=True)
+        parts.append(np.stack([keys // max(1, len(distinct)) + start, distinct[keys % max(1, len(distinct))], times]))
+        counts.append(words)
+    owner, word, times = np.concatenate(parts, axis=1)
+    distinct, which = np.unique(word, return_inverse=True)
+    return distinct, owner, which, times, np.concatenate(counts)
+
+
+def _word_frequencies(dealt: DataFrame) -> DataFrame:
+    """For the words of each shard, the number of all documents that have them; words of a single document are left out."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards, texts = batch.column("shard").to_numpy(), np.array(texts_of(batch.column("text")), object)
+            for shard in np.unique(shards):
+                distinct, _, word, _, words = _document_words(texts[shards == shard].tolist())
+                found = np.append(distinct, _ALL_WORDS), np.append(np.bincount(word, minlength=len(distinct)), words.sum())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), shard, np.int32)), *map(pa.array, found)], ["shard", "word", "n"])
+
+    counted = dealt.mapInArrow(count, "shard int, word long, n long")
+    return counted.select("shard", "word", F.sum("n").over(Window.partitionBy("word")).alias("n")).where("n > 1")
 
 
 class _Shard:
     """An inverted index of some documents that returns unused neighbours."""
 
-    def __init__(self, texts: list[str], statistics: TermStatistics) -> None:
-        owner, term, times, words = document_terms(texts)
-        weight = statistics.weights(owner, term, times, words)
-        order = np.argsort(term, kind="stable")
+    def __init__(self, texts: list[str], frequencies: dict[str, np.ndarray], documents: int) -> None:
+        distinct, owner, word, times, words = _document_words(texts)
+        known, first = np.unique(frequencies["word"], return_index=True)
+        having = np.ones(len(distinct))
+        at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
+        if len(known):
+            having = np.where(known[at] == distinct, frequencies["n"][first][at], 1)
+        total = frequencies["n"][frequencies["word"] == _ALL_WORDS]
+        size = _K1 * (1 - _B + _B * words / max(1, total[0] / documents if len(total) else 1))
+        rarity = np.log1p((documents - having + 0.5) / (having + 0.5))
+        weight = (rarity[word] * times * (_K1 + 1) / (times + size[owner])).astype(np.float32)
+        here = np.bincount(word, minlength=len(distinct))
+        common = here * _COMMON > len(texts)
+        column = np.cumsum(common) - 1
+        full = common[word]
+        self._full = np.zeros((len(texts), int(common.sum())), np.float32)
+        self._full[owner[full], column[word[full]]] = weight[full]
+        rare = ~full & (here[word] > 1)
+        owner, word, weight = owner[rare], word[rare], weight[rare]
+        self._words, self._first = word, np.searchsorted(owner, np.arange(len(texts) + 1))
+        order = np.argsort(word, kind="stable")
         self._posted, self._weights = owner[order], weight[order]
-        bounds = np.searchsorted(term[order], np.arange((1 << TERM_BITS) + 1))
-        shared = np.diff(bounds)[term] > 1
-        owner, term, weight = owner[shared], term[shared], weight[shared]
-        best = np.lexsort((-weight, owner))
-        first = np.searchsorted(owner[best], np.arange(len(texts) + 1))
-        self._queries = [term[best[a : min(b, a + QUERY_TERMS)]] for a, b in zip(first[:-1], first[1:], strict=True)]
-        self._bounds = bounds
+        self._bounds = np.searchsorted(word[order], np.arange(len(distinct) + 1))
         self.unused = np.ones(len(texts), bool)
 
     def neighbours(self, seed: int) -> Iterator[int]:
-        """Unused documents that share weighty terms with the seed, the best first."""
-        found = [slice(self._bounds[t], self._bounds[t + 1]) for t in self._queries[seed]]
-        if found:
-            posted = np.concatenate([self._posted[f] for f in found])
-            scores = np.bincount(posted, np.concatenate([self._weights[f] for f in found]), len(self.unused)) * self.unused
-            while scores[best := int(scores.argmax())] > 0:
-                scores[best] = 0
-                yield best
+        """Unused documents that share words with the seed, the best first."""
+        words = self._words[self._first[seed] : self._first[seed + 1]]
+        found = ragged(self._bounds[words], self._bounds[words + 1] - self._bounds[words])
+        scores = np.bincount(self._posted[found], self._weights[found], len(self.unused))
+        scores = (scores + self._full @ (self._full[seed] > 0).astype(np.float32)) * self.unused
+        while scores[best := int(scores.argmax())] > 0:
+            scores[best] = 0
+            yield best
 
 
 @dataclass
@@ -96,9 +141,8 @@ class _Sequences:
         self.filled = 0
 
 
-def _pack(texts: list[str], ids: list[np.ndarray], statistics: TermStatistics, sequences: _Sequences) -> None:
+def _pack(texts: list[str], ids: list[np.ndarray], shard: _Shard, sequences: _Sequences) -> None:
     """Lay down all documents of a shard, each next to unused neighbours of the one that begins its sequence."""
-    shard = _Shard(texts, statistics)
 
     def fill(seed: int) -> int | None:
         """Add neighbours until the sequence is full; returns the one that was cut there."""
@@ -127,43 +171,44 @@ def packed(documents: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES
     token; rows with a null or repeated doc_id are packed each. Sequences are full but for the last ones of a shard,
     whose lengths are powers of two. Other columns are ignored.
     """
-    statistics = term_statistics(documents)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, sequences = encoder(vocabulary), _Sequences(TaskContext.get().partitionId() << 32)
+    total = documents.count()
+    dealt = in_shards(documents, shard_bytes)
+
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table, frequencies: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        known = {c: frequencies[c].to_numpy() for c in ("word", "n")}
+        codec, sequences = encoder(vocabulary), _Sequences(key[0].as_py() << 32)
+        done = [_PIECE_SCHEMA.empty_table()]
         names: list[int | None] = []
         texts: list[str] = []
         ids: list[np.ndarray] = []
         waiting = 0
 
-        def rows() -> pa.RecordBatch:
+        def pieces_of() -> pa.Table:
+            _pack(texts, ids, _Shard(texts, known, total), sequences)
+            sequences.close()
             pieces = sequences.pieces
             columns = [[names[p[0]] for p in pieces], [p[1] for p in pieces], [p[2] for p in pieces], [len(ids[p[0]]) for p in pieces]]
             columns += [[p[3] for p in pieces], [p[4] for p in pieces]]
             cut = [ids[p[0]][p[1] : p[1] + p[2]].astype("<u4").tobytes() for p in pieces]
-            arrays = [pa.array(c, pa.int64()) for c in columns] + [pa.array(cut, pa.binary())]
-            return pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            return pa.Table.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(cut, pa.binary())], schema=_PIECE_SCHEMA)
 
-        for batch in batches:
-            own = texts_of(batch.column(1))
-            encoded = codec.encode(own)
-            for name, text, tokens in zip(batch.column(0).to_pylist(), own, encoded, strict=True):
+        for batch in rows.to_batches(max_chunksize=1000):
+            own = texts_of(batch.column("text"))
+            for name, text, tokens in zip(batch.column("doc_id").to_pylist(), own, codec.encode(own), strict=True):
                 names.append(name)
                 texts.append(text)
                 ids.append(np.append(tokens, END_OF_TEXT).astype(np.int32))
                 waiting += len(ids[-1])
                 if waiting >= HELD_TOKENS:
-                    _pack(texts, ids, statistics, sequences)
-                    sequences.close()
-                    yield rows()
+                    done.append(pieces_of())
                     names, texts, ids, waiting = [], [], [], 0
                     sequences.pieces = []
         if texts:
-            _pack(texts, ids, statistics, sequences)
-            sequences.close()
-            yield rows()
+            done.append(pieces_of())
+        return pa.concat_tables(done)
 
-    return in_shards(documents, shard_bytes).mapInArrow(pack, _PIECES)
+    return dealt.groupBy("shard").cogroup(_word_frequencies(dealt).groupBy("shard")).applyInArrow(pack, _PIECES)
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

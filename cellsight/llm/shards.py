@@ -127,7 +127,7 @@ def _cells(documents: DataFrame, shards: int, rows: int) -> DataFrame:
 
 
 def in_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
-    """Documents (doc_id, text) with one partition for each shard of about `shard_bytes` of text.
+    """Documents (doc_id, text) with their `shard`, of about `shard_bytes` of text, shuffled by it; `place` is their order.
 
     Shards and the order in them depend on the rows alone, not on how they are stored.
     """
@@ -136,7 +136,7 @@ def in_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
     n, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     shards = max(1, -(-total // shard_bytes))
     if shards == 1:
-        return rows.repartition(1).sortWithinPartitions("place").select("doc_id", "text")
+        return rows.select("doc_id", "text", "place", F.lit(0).alias("shard")).repartition(1)
     placed = saved(_cells(rows, shards, n), "placed-documents")
     sizes = placed.groupBy("cell").agg(F.sum("size").alias("size")).toArrow().sort_by("cell")
     size, each = sizes["size"].to_numpy(), total / shards
@@ -147,4 +147,4 @@ def in_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
     share = F.col("place") / F.lit(2.0**64) + 0.5
     shard = F.least(F.floor(F.col("start") + F.col("span") * share), F.lit(shards - 1)).cast("int")
     dealt = placed.join(F.broadcast(documents.sparkSession.createDataFrame(table)), "cell").select("doc_id", "text", "place", shard.alias("shard"))
-    return dealt.repartitionById(shards, F.col("shard")).sortWithinPartitions("place").select("doc_id", "text")
+    return dealt.repartition(shards, "shard")

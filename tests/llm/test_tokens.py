@@ -88,3 +88,14 @@ def test_neighbours_meet_from_all_partitions(spark):
     assert len(set(found[0]["sequence_id"] // 2**32)) > 2
     topics_of = found[0].assign(topic=found[0]["doc_id"] % 8).groupby("sequence_id")["topic"].nunique()
     assert (topics_of == 1).mean() > 0.6
+
+
+def test_all_shared_words_count(spark):
+    """Made-up texts share 12 rare words with a text on another subject, and many more common ones with their own."""
+    rng = random.Random(8)
+    common = [[f"{t}{i}" for i in range(150)] for t in ("sea", "car")]
+    rare = [[f"odd{k}x{i}" for i in range(12)] for k in range(20)]
+    rows = [(i, " ".join(rng.sample(common[i % 2], 150) + rare[i // 2])) for i in range(40)]
+    pieces = packed(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary_file("word_bpe_49k.json")).toPandas()
+    subjects = pieces.assign(subject=pieces["doc_id"] % 2).groupby("sequence_id")["subject"].nunique()
+    assert (subjects == 1).mean() > 0.6
