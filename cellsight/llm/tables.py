@@ -15,6 +15,16 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, key: str, name: str) -> DataFrame:
+    """Write the rows dealt out by `key`, so that later joins on it read them in place instead of shuffling them."""
+    spark = frame.sparkSession
+    path = fresh_dir(spark, name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    frame.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    return spark.table(table)
+
+
 def grouped_for_join(rows: DataFrame, *key: str) -> GroupedData:
     """Group by `key` for a join back on it; the groups have a further column `spread`, a hash of the key.
 
