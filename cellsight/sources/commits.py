@@ -19,6 +19,7 @@ from cellsight.sources import fs
 
 COMMITS = "_commits"
 LOADS = "_loads"
+LEDGERS = "_ledgers"
 
 
 class CommitConflict(RuntimeError):
@@ -43,12 +44,19 @@ class Version:
     streams: dict[str, int] = field(default_factory=dict)
 
 
+def numbers(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all committed versions, oldest first."""
+    return sorted(int(n) for n in fs.list_files(spark, f"{root}/{COMMITS}") if n.isdigit())
+
+
+def numbered(spark: SparkSession, root: str, number: int) -> Version:
+    return Version(**json.loads(fs.read_small_text(spark, f"{root}/{COMMITS}/{number:06d}")))
+
+
 def current(spark: SparkSession, root: str) -> Version:
     """The latest version; number 0 before the first commit."""
-    numbers = [int(n) for n in fs.list_files(spark, f"{root}/{COMMITS}") if n.isdigit()]
-    if not numbers:
-        return Version()
-    return Version(**json.loads(fs.read_small_text(spark, f"{root}/{COMMITS}/{max(numbers):06d}")))
+    committed = numbers(spark, root)
+    return numbered(spark, root, committed[-1]) if committed else Version()
 
 
 def publish(spark: SparkSession, root: str, base: Version, **changes) -> Version:

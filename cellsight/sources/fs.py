@@ -6,6 +6,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+#: Folders that this process has begun to write.
+_OWN: set[str] = set()
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,11 +52,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    fs, jpath = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())
-
-
 def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename a file unless the new name is taken (False then). Other errors are raised."""
     jvm = spark.sparkContext._jvm
@@ -93,3 +92,17 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself in the same run."""
     fs, jpath = _fs_and_path(spark, path)
     fs.delete(jpath, True)
+
+
+def mark_own(path: str) -> None:
+    """Remember that this process makes the folder ``path``, which must be new."""
+    _OWN.add(path)
+
+
+def delete_if_own(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process made it; False if it didn't, so that the folder stays."""
+    if path not in _OWN:
+        return False
+    delete_own(spark, path)
+    _OWN.discard(path)
+    return True

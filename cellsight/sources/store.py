@@ -22,26 +22,62 @@ from cellsight.sources import commits, fs
 STORED_ROW_BYTES = 16
 
 
-def _read(spark: SparkSession, paths: list[str], base: str | None = None) -> DataFrame:
-    reader = spark.read.schema(STORE_READ_SCHEMA)
-    return (reader.option("basePath", base) if base else reader).parquet(*paths).select(*RECORD_COLUMNS)
+def _scans(spark: SparkSession, path: str, version: commits.Version | None) -> list[DataFrame]:
+    """The folders that hold a version's records; all loads are one scan, however many there are."""
 
+    def scan(paths: list[str], base: str | None = None) -> DataFrame:
+        reader = spark.read.schema(STORE_READ_SCHEMA)
+        return (reader.option("basePath", base) if base else reader).parquet(*paths)
+
+    version = version or commits.current(spark, path)
+    parts = [scan([p]) for p in [*[path] * version.own, *version.adopted] if fs.has_data_files(spark, p)]
+    if version.loads:
+        base = f"{path}/{commits.LOADS}"
+        parts.append(scan([f"{base}/{load}" for load in version.loads], base))
+    return parts
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a store as ``cgi, lastTime, phone``.
+
+def read_store(spark: SparkSession, path: str, version: commits.Version | None = None) -> DataFrame:
+    """All records of a store as ``cgi, lastTime, phone``, now or in an earlier version.
 
     These are the records in the folder itself (cell-partitioned or flat) and
-    those of its committed loads, if it has any. All loads are one scan,
-    however many there are.
+    those of its committed loads, if it has any.
     """
-    version = commits.current(spark, path)
-    parts = [_read(spark, [p]) for p in [*[path] * version.own, *version.adopted] if fs.has_data_files(spark, p)]
-    if version.loads:
-        base = f"{path}/{commits.LOADS}"
-        parts.append(_read(spark, [f"{base}/{load}" for load in version.loads], base))
+    parts = [scan.select(*RECORD_COLUMNS) for scan in _scans(spark, path, version)]
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RECORD_SCHEMA)
 
 
+def cell_files(spark: SparkSession, path: str, version: commits.Version | None = None) -> DataFrame:
+    """For each cell of a store: ``records``, and number (``files``) and total size (``bytes``) of the files that hold them.
+
+    ``own_bytes`` is the cell's share of these files, by rows. Only file
+    names and sizes are read, no column.
+    """
+    columns = ["cgi", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
+    parts = [scan.select(*columns) for scan in _scans(spark, path, version)]
+    if not parts:
+        return spark.createDataFrame([], "cgi string, records long, files long, bytes long, own_bytes double")
+    per_cell = reduce(DataFrame.unionByName, parts).groupBy("cgi", "file", "size").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_cell.groupBy("file").agg(F.sum("n").alias("all"))
+    return per_cell.join(per_file, "file").groupBy("cgi").agg(
+        F.sum("n").alias("records"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").alias("bytes"),
+        F.sum(F.col("size") * F.col("n") / F.col("all")).alias("own_bytes"),
+    )
+
+
+def planned_files(cells: DataFrame, file_bytes: int) -> DataFrame:
+    """How many files of about ``file_bytes`` each cell needs, from :func:`cell_files`: ``cgi``, ``files``.
+
+    A file takes some bytes besides its rows; the store's smallest file shows
+    how many at most. They count once, not for each file there is now.
+    """
+    least = cells.agg(F.min(F.col("own_bytes") / F.col("files")).alias("least"))
+    rows = F.greatest(F.lit(0), F.col("own_bytes") - F.col("files") * F.col("least")) + F.col("least")
+    return cells.join(F.broadcast(least)).select("cgi", F.greatest(F.lit(1), F.floor(rows / file_bytes)).cast("int").alias("files"))
+
+
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat record folder (no partition directories) with the record schema."""
     if not fs.has_data_files(spark, path):
@@ -49,7 +85,9 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
-def write_store(records: DataFrame, path: str, mode: str = "append", file_bytes: int | None = None) -> None:
+def write_store(
+    records: DataFrame, path: str, mode: str = "append", file_bytes: int | None = None, files: DataFrame | None = None
+) -> None:
     """Write records partitioned by cell.
 
     Rows are rebalanced by cell first, so each cell gets few files per write
@@ -58,12 +96,15 @@ def write_store(records: DataFrame, path: str, mode: str = "append", file_bytes:
 
     With ``file_bytes``, each cell gets exactly the files that its rows need
     at that size: cells are counted first, and a cell's rows are dealt over
-    that many buckets.
+    that many buckets. ``files`` (``cgi``, ``files``) gives the numbers
+    instead, if they have been planned from measured sizes.
     """
     rows = records.select(*RECORD_COLUMNS)
-    if file_bytes:
-        needed = F.ceil(F.col("n") * STORED_ROW_BYTES / F.lit(file_bytes)).cast("int")
-        cells = rows.groupBy(F.col("cgi").alias("cell")).agg(F.count(F.lit(1)).alias("n")).select("cell", needed.alias("files"))
+    if file_bytes or files is not None:
+        if files is None:
+            needed = F.ceil(F.count(F.lit(1)) * STORED_ROW_BYTES / F.lit(file_bytes)).cast("int")
+            files = rows.groupBy("cgi").agg(needed.alias("files"))
+        cells = files.select(F.col("cgi").alias("cell"), "files")
         bucket = F.pmod(F.xxhash64("phone", "lastTime"), F.col("files")).cast("int")
         dealt = rows.join(cells, F.col("cgi").eqNullSafe(F.col("cell"))).withColumn("bucket", bucket)
         buckets = max(1, rows.sparkSession.sparkContext.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
