@@ -39,8 +39,12 @@ _FOLDED[65:91] += 32
 _FOLDED[0] = 10
 
 
-def _phrases(texts: list[bytes]) -> pa.Array:
-    """For each word of the texts, the phrase of up to `MAX_WORDS` words that starts with it and stays within its piece."""
+def _phrases(texts: list[bytes], lang: str) -> pa.Array:
+    """For each word of the texts, the phrase of up to `MAX_WORDS` words that starts with it and stays within its piece.
+
+    The language stands after the first word, in hex digits: so the first bytes tell most phrases apart, which makes
+    them quick to sort, and those of a language that begin alike still stand together.
+    """
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
     kind = _KIND[data]
     in_word = kind == _IN_WORD
@@ -50,7 +54,7 @@ def _phrases(texts: list[bytes]) -> pa.Array:
     np.cumsum(ends - starts, out=offsets[1:])
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(_FOLDED[data[in_word]])])
     piece = np.cumsum(kind == _BREAK, dtype=np.int32)[starts]
-    following = [words]
+    following = [words, pa.scalar(lang.encode().hex().encode(), pa.binary())]
     for k in range(1, min(MAX_WORDS, len(words))):
         same_piece = np.append(piece[k:] == piece[:-k], np.zeros(k, bool))
         shifted = pa.concat_arrays([words.slice(k), pa.nulls(k, pa.binary())])
@@ -77,13 +81,11 @@ def _counted_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary())
             for block in _text_blocks(texts):
-                found = _phrases(block).value_counts()
-                langs = pa.DictionaryArray.from_arrays(pa.nulls(len(found), pa.int8()).fill_null(0), pa.array([lang.as_py()])).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([langs, *found.flatten()], names=["lang", "phrase", "n"])
+                yield pa.RecordBatch.from_arrays(_phrases(block, lang.as_py()).value_counts().flatten(), names=["phrase", "n"])
 
 
 def _summed_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each first part of the phrases in a sorted stream of (lang, phrase, n).
+    """Occurrences of each first part of the phrases in a sorted stream of (phrase, n), as lang, phrase and n.
 
     Equal first parts stand together. Sums below `MIN_COUNT` are left out unless their stretch touches a batch's edge,
     for then it may go on in the next. The empty part has the number of all words.
@@ -94,25 +96,28 @@ def _summed_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         split = pc.split_pattern(batch["phrase"], _JOINT)
         offsets = split.offsets.to_numpy()
         length = np.diff(offsets)
-        words = np.full((len(batch), MAX_WORDS + 1), -1, np.int32)
-        words[:, 0] = batch["lang"].dictionary_encode().indices.to_numpy()
+        parts = np.full((len(batch), MAX_WORDS + 1), -1, np.int32)
         row = np.repeat(np.arange(len(batch)), length)
-        column = np.arange(offsets[-1] - offsets[0]) + offsets[0] - offsets[row] + 1
-        words[row, column] = split.flatten().dictionary_encode().indices.to_numpy()
-        differs = np.logical_or.accumulate(words[1:] != words[:-1], axis=1)
+        values = split.flatten().dictionary_encode()
+        parts[row, np.arange(len(row)) + offsets[0] - offsets[row]] = values.indices.to_numpy()
+        differs = np.logical_or.accumulate(parts[1:] != parts[:-1], axis=1)
         n = batch["n"].to_numpy()
-        langs, parts, sums = [], [], []
-        for k in range(MAX_WORDS + 1):
+        codes, lang = np.unique(parts[:, 1], return_inverse=True)
+        langs = values.dictionary.take(pa.array(codes)).to_pylist()
+        phrases, sums = [b""] * len(langs), [np.bincount(lang, n).astype(np.int64)]
+        for k in range(1, MAX_WORDS + 1):
             starts = np.append(0, np.flatnonzero(differs[:, k]) + 1)
             total = np.add.reduceat(n, starts)
             wanted = total >= MIN_COUNT
             wanted[[0, -1]] = True
-            wanted &= length[starts] >= k
-            first = pa.array(starts[wanted])
-            langs += batch["lang"].take(first).to_pylist()
-            parts += [_JOINT.join(p.split(_JOINT)[:k]) for p in batch["phrase"].take(first).to_pylist()]
+            wanted &= length[starts] > k
+            for phrase in batch["phrase"].take(pa.array(starts[wanted])).to_pylist():
+                first, of, *rest = phrase.split(_JOINT)[: k + 1]
+                langs.append(of)
+                phrases.append(_JOINT.join([first, *rest]))
             sums.append(total[wanted])
-        yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(parts, pa.binary()), pa.array(np.concatenate(sums))], names=["lang", "phrase", "n"])
+        names = pa.array([bytes.fromhex(x.decode()).decode() for x in langs])
+        yield pa.RecordBatch.from_arrays([names, pa.array(phrases, pa.binary()), pa.array(np.concatenate(sums))], names=["lang", "phrase", "n"])
 
 
 def frequent_phrases(documents: DataFrame) -> DataFrame:
@@ -121,10 +126,8 @@ def frequent_phrases(documents: DataFrame) -> DataFrame:
     `words` is an array. The row without words has the number of all words of the language, however few.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    stream = "lang string, phrase binary, n long"
-    counted = texts.mapInArrow(_counted_phrases, stream)
-    in_order = counted.repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
-    sums = in_order.mapInArrow(_summed_prefixes, stream).groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    in_order = texts.mapInArrow(_counted_phrases, "phrase binary, n long").repartitionByRange("phrase").sortWithinPartitions("phrase")
+    sums = in_order.mapInArrow(_summed_prefixes, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
     words = F.when(F.octet_length("phrase") > 0, F.split(F.col("phrase").cast("string"), "\\x00")).otherwise(F.array().cast("array<string>"))
     restored = F.transform(words, lambda w: F.translate(w, "\n", "\0"))
     return sums.where((F.col("a") >= MIN_COUNT) | (F.octet_length("phrase") == 0)).select("lang", restored.alias("words"), "a")
