@@ -24,7 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS
+from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS, TWENTY_MINUTES_MS, window_start
+from cellsight.operators.medians import lower_medians
+from cellsight.sources.tables import staged
 
 #: Default chunk length of a sequence (epoch milliseconds).
 DEFAULT_CHUNK_MS = 6 * HOUR_MS
@@ -161,7 +163,9 @@ def moves(
     gap = F.col("lastTime") - F.col("prev_time")
     return rows.where(
         F.col("prev_cgi").isNotNull() & (F.col("prev_cgi") != F.col("cgi")) & (gap <= max_gap_ms)
-    ).select("phone", F.col("prev_cgi").alias("from_cgi"), F.col("cgi").alias("to_cgi"), gap.alias("gap_ms"))
+    ).select(
+        "phone", F.col("prev_cgi").alias("from_cgi"), F.col("cgi").alias("to_cgi"), F.col("prev_time").alias("from_time"), gap.alias("gap_ms")
+    )
 
 
 def cell_transitions(sightings: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -170,19 +174,15 @@ def cell_transitions(sightings: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk
     )
 
 
-def lower_median(col: str) -> F.Column:
-    """The ceil(n/2)-th smallest value: the discrete 50th percentile."""
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {col})")
-
-
 def dwell_per_cell(sightings: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
-    visits = phone_trajectory(sightings, chunk_ms).withColumn("dwell", F.col("last_time") - F.col("first_time"))
-    return visits.groupBy("cgi").agg(
-        F.count(F.lit(1)).alias("visits"),
-        F.sum("dwell").alias("total_dwell_ms"),
-        F.max("dwell").alias("max_dwell_ms"),
-        lower_median("dwell").cast("long").alias("median_dwell_ms"),
+    """Number of visits of each cell, and their total, longest and median duration."""
+    dwell = F.col("last_time") - F.col("first_time")
+    visits = staged(phone_trajectory(sightings, chunk_ms).select("cgi", dwell.alias("dwell")), "visits")
+    totals = visits.groupBy("cgi").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("dwell").alias("total_dwell_ms"), F.max("dwell").alias("max_dwell_ms")
     )
+    medians = lower_medians(visits, ["cgi"], "dwell").select("cgi", F.col("median").alias("median_dwell_ms"))
+    return totals.join(medians, "cgi")
 
 
 def approx_dwell_quantiles(sightings: DataFrame, accuracy: int = 1000, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
@@ -195,20 +195,55 @@ def approx_dwell_quantiles(sightings: DataFrame, accuracy: int = 1000, chunk_ms:
     return q.select("cgi", "visits", F.col("q")[0].alias("p50_dwell_ms"), F.col("q")[1].alias("p90_dwell_ms"))
 
 
+def road_moves(sightings: DataFrame, cells: DataFrame, max_gap_ms: int, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFrame:
+    """Moves between cells of the same highway, with its ``road_code`` and the km markers of both cells."""
+    roads = cells.where(F.col("road_code").isNotNull())
+    starts = roads.select(F.col("cgi").alias("from_cgi"), "road_code", F.col("km_marker").alias("from_km"))
+    ends = roads.select(F.col("cgi").alias("to_cgi"), F.col("road_code").alias("to_road"), F.col("km_marker").alias("to_km"))
+    found = moves(sightings, max_gap_ms, chunk_ms).join(starts, "from_cgi").join(ends, "to_cgi")
+    return found.where(F.col("road_code") == F.col("to_road")).drop("to_road")
+
+
 def segment_travel_times(
     sightings: DataFrame, cells: DataFrame, max_gap_ms: int = 2 * HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS
 ) -> DataFrame:
     """Travel times between consecutive cells of the same highway."""
-    roads = cells.where(F.col("road_code").isNotNull()).select("cgi", "road_code")
-    m = moves(sightings, max_gap_ms, chunk_ms)
-    m = m.join(roads.withColumnRenamed("cgi", "from_cgi").withColumnRenamed("road_code", "from_road"), "from_cgi")
-    m = m.join(roads.withColumnRenamed("cgi", "to_cgi"), "to_cgi").where(F.col("from_road") == F.col("road_code"))
-    return m.groupBy("road_code", "from_cgi", "to_cgi").agg(
-        F.count(F.lit(1)).alias("moves"),
-        F.min("gap_ms").alias("min_ms"),
-        lower_median("gap_ms").cast("long").alias("median_ms"),
-        F.max("gap_ms").alias("max_ms"),
+    segment = ["road_code", "from_cgi", "to_cgi"]
+    found = staged(road_moves(sightings, cells, max_gap_ms, chunk_ms).select(*segment, "gap_ms"), "road-moves")
+    totals = found.groupBy(*segment).agg(F.count(F.lit(1)).alias("moves"), F.min("gap_ms").alias("min_ms"), F.max("gap_ms").alias("max_ms"))
+    medians = lower_medians(found, segment, "gap_ms").select(*segment, F.col("median").alias("median_ms"))
+    return totals.join(medians, segment).select(*segment, "moves", "min_ms", "median_ms", "max_ms")
+
+
+def speed_windows(
+    sightings: DataFrame,
+    cells: DataFrame,
+    size_ms: int = TWENTY_MINUTES_MS,
+    max_gap_ms: int = 2 * HOUR_MS,
+    chunk_ms: int = DEFAULT_CHUNK_MS,
+) -> DataFrame:
+    """Median speed on each highway and direction per window, next to the median over all time.
+
+    A move between two cells of a highway goes ``up`` if it follows the km
+    markers, else ``down``, and counts in the window of its first sighting.
+    Moves without a time or a distance between their cells have no speed.
+    """
+    moved = road_moves(sightings, cells, max_gap_ms, chunk_ms).where("gap_ms > 0")
+    km = F.col("to_km") - F.col("from_km")
+    finite = ~F.isnan(km) & (F.abs(km) < float("inf")) & (km != 0)
+    way = ["road_code", "direction"]
+    speeds = staged(
+        moved.where(finite).select(
+            "road_code",
+            F.when(km > 0, "up").otherwise("down").alias("direction"),
+            window_start(F.col("from_time"), size_ms).alias("window_start"),
+            (F.abs(km) / (F.col("gap_ms") / HOUR_MS)).alias("kmh"),
+        ),
+        "road-speeds",
     )
+    usual = lower_medians(speeds, way, "kmh").select(*way, F.col("median").alias("typical_kmh"))
+    windows = lower_medians(speeds, [*way, "window_start"], "kmh").join(usual, way)
+    return windows.select(*way, "window_start", F.col("n").alias("moves"), F.col("median").alias("speed_kmh"), "typical_kmh")
 
 
 def highway_trips(

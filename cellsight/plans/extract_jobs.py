@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cellsight.operators import records as rec
 from cellsight.plans import ingest as ingest_plan
 from cellsight.plans.signal_jobs import INGESTED_RECORDS_SQL
+from cellsight.schemas import RECORD_COLUMNS
 from cellsight.session import fresh_dir
 from cellsight.sources import fs
 from cellsight.sources.store import append_flat, read_flat, read_store
-from cellsight.sources.tables import read_table, table_path
+from cellsight.sources.tables import read_table, register_views, table_path
 
 #: The watchlist used by the extract queries unless another is named.
 DEFAULT_LIST = "g4-corridor"
@@ -60,6 +61,28 @@ def watchlist_extract(spark: SparkSession, tables_dir: str, list_name: str = DEF
     return read_flat(spark, out)
 
 
+#: For each watched cell: its records, the phones seen there and the latest time.
+WATCHED_CELL_ACTIVITY_STATEMENT = """
+SELECT w.cgi, count(r.cgi) AS records, count(DISTINCT r.phone) AS phones, max(r.lastTime) AS last_seen
+FROM (SELECT DISTINCT cgi FROM highway_cgis WHERE cgi IS NOT NULL) w LEFT JOIN record r ON r.cgi = w.cgi
+GROUP BY w.cgi
+"""
+
+
+def query_records(records: DataFrame, watched: DataFrame, statement: str = WATCHED_CELL_ACTIVITY_STATEMENT, **parameters) -> DataFrame:
+    """Answer a SQL query over the session's views ``record`` and ``highway_cgis``, which are registered for it.
+
+    ``:name`` in the statement stands for the parameter of that name.
+    """
+    register_views({"record": records.select(*RECORD_COLUMNS), "highway_cgis": watched.select("cgi")})
+    return records.sparkSession.sql(statement, args=parameters)
+
+
+def watched_cell_activity_sql(spark: SparkSession, tables_dir: str, statement: str = WATCHED_CELL_ACTIVITY_STATEMENT) -> DataFrame:
+    """Query the record store and the cells of all watchlists by name."""
+    return query_records(read_store(spark, table_path(tables_dir, "sightings")), read_table(spark, tables_dir, "cell_watchlist"), statement)
+
+
 def watchlist_semi_extract(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Like the extract, but a record appears once however often its cell is listed."""
     out = fresh_dir(spark, "semi-extract")
@@ -97,9 +120,11 @@ def fetch_lines(records: DataFrame) -> Iterator[str]:
 
 
 def formatted_fetch(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
-    """The extract as ``phone, lastTime`` text lines, as the client would receive them."""
+    """Bring the extract to the client as ``phone, lastTime`` lines; it keeps them in one file, which is returned."""
     matches = rec.watchlist_join(read_table(spark, tables_dir, "sightings"), _watchlist(spark, tables_dir, list_name))
-    return rec.format_output_lines(matches)
+    received = f"{fresh_dir(spark, 'fetched')}/lines.txt"
+    fs.write_lines(spark, received, fetch_lines(matches))
+    return spark.read.text(received)
 
 
 def export_text(records: DataFrame, out_dir: str, mode: str = "append") -> None:
@@ -189,3 +214,11 @@ WHERE w.list_name = 'g4-corridor'
 
 #: Ingested raw log joined with list g4-corridor (inner-join semantics).
 INGEST_THEN_EXTRACT_SQL = _ingest_then_extract_sql()
+
+#: Activity of each watched cell by subqueries; cells without records have no latest time.
+WATCHED_CELL_ACTIVITY_SQL = """
+SELECT cgi, (SELECT count(*) FROM sightings s WHERE s.cgi = w.cgi) AS records,
+       (SELECT count(DISTINCT phone) FROM sightings s WHERE s.cgi = w.cgi) AS phones,
+       (SELECT max("lastTime") FROM sightings s WHERE s.cgi = w.cgi) AS last_seen
+FROM (SELECT DISTINCT cgi FROM cell_watchlist WHERE cgi IS NOT NULL) w
+"""

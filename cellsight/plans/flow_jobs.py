@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellsight.operators import approx, flows, quality
+from cellsight.operators import approx, flows, forecast, quality
 from cellsight.session import fresh_dir
 from cellsight.sources.tables import read_table
 
 #: Roads whose active cells form the default highway watchlists.
 DEFAULT_ROADS = ("G4", "S21")
+#: The day to forecast unless another is given: 2024-03-10 00:00 UTC.
+FORECAST_DAY_MS = 1_710_028_800_000
 
 
 def _s(spark: SparkSession, d: str) -> DataFrame:
@@ -40,6 +42,11 @@ def road_20min_flow(spark: SparkSession, d: str) -> DataFrame:
     return flows.road_window_counts(_s(spark, d), _cells(spark, d))
 
 
+def road_flow_forecast(spark: SparkSession, d: str, day_start_ms: int = FORECAST_DAY_MS) -> DataFrame:
+    """Forecast the visitors of each highway in every window of a day from the days before it."""
+    return forecast.road_flow_forecast(road_20min_flow(spark, d).drop("records"), _cells(spark, d), day_start_ms)
+
+
 def watchlist_20min_flow(spark: SparkSession, d: str) -> DataFrame:
     return flows.watchlist_window_counts(_s(spark, d), _lists(spark, d))
 

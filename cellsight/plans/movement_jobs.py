@@ -40,6 +40,10 @@ def segment_travel_times(spark: SparkSession, d: str) -> DataFrame:
     return sequences.segment_travel_times(_s(spark, d), _cells(spark, d))
 
 
+def highway_speed_windows(spark: SparkSession, d: str) -> DataFrame:
+    return sequences.speed_windows(_s(spark, d), _cells(spark, d))
+
+
 def highway_trips(spark: SparkSession, d: str) -> DataFrame:
     return sequences.highway_trips(_s(spark, d), _cells(spark, d))
 
@@ -134,6 +138,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY road_code, from_cgi, to_cgi ORDE
 GROUP BY road_code, from_cgi, to_cgi
 """
 
+HIGHWAY_SPEED_WINDOWS_SQL = f"""
+WITH speeds AS (
+  SELECT a.road_code, CASE WHEN b.km_marker > a.km_marker THEN 'up' ELSE 'down' END AS direction,
+         q.prev_time - ((q.prev_time % 1200000) + 1200000) % 1200000 AS window_start,
+         abs(b.km_marker - a.km_marker) / ((q."lastTime" - q.prev_time) / 3600000.0::DOUBLE) AS kmh
+  FROM ({_SEQUENCE_SQL}) q
+  JOIN cell_sites a ON a.cgi = q.prev_cgi JOIN cell_sites b ON b.cgi = q.cgi
+  WHERE q.prev_cgi IS NOT NULL AND q.prev_cgi <> q.cgi AND q."lastTime" - q.prev_time BETWEEN 1 AND 7200000
+    AND a.road_code IS NOT NULL AND a.road_code = b.road_code
+    AND isfinite(a.km_marker) AND isfinite(b.km_marker) AND a.km_marker <> b.km_marker),
+usual AS (SELECT road_code, direction, quantile_disc(kmh, 0.5) AS typical_kmh FROM speeds GROUP BY ALL)
+SELECT road_code, direction, window_start, count(*) AS moves, quantile_disc(kmh, 0.5) AS speed_kmh, any_value(typical_kmh) AS typical_kmh
+FROM speeds JOIN usual USING (road_code, direction) GROUP BY road_code, direction, window_start
+"""
+
 HIGHWAY_TRIPS_SQL = """
 WITH rows AS (
   SELECT DISTINCT s.phone, c.road_code, s.cgi, s."lastTime"

@@ -1,0 +1,43 @@
+"""Datasets kept by day, whose days are replaced whole.
+
+Each day is a folder. New days are written first and then take the place of
+the old ones in one commit, so readers see either all of them or none, and
+writing the same days again changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from cellsight.sources import commits, fs, leases
+
+DAY = "day"
+
+
+def replace_days(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Replace the days that occur in ``rows``, by its column ``day``; all other days stay."""
+    load = commits.new_load()
+    path = f"{root}/{commits.LOADS}/{load}"
+    with leases.held(spark, root, load) as lease:
+        fs.mark_own(path)
+        rows.repartition(DAY).write.partitionBy(DAY).parquet(path)
+        added = [f"{load}/{day}" for day in fs.list_dirs(spark, path) if day.startswith(f"{DAY}=")]
+        replaced = {day.rsplit("/", 1)[-1] for day in added}
+        while added:
+            base = commits.current(spark, root)
+            lease.check()
+            try:
+                commits.publish(spark, root, base, own=False, loads=[*(x for x in base.loads if x.rsplit("/", 1)[-1] not in replaced), *added])
+                return
+            except commits.CommitConflict:
+                continue
+
+
+def read_days(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The latest rows of all days, with the columns of ``schema``."""
+    loads = commits.current(spark, root).loads
+    if not loads:
+        return spark.createDataFrame([], schema)
+    base = f"{root}/{commits.LOADS}"
+    return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{x}" for x in loads)).select(*schema.names)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import batched
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -78,6 +81,17 @@ def write_small_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Write lines to a new file as they come, without holding them all."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        for block in batched(lines, 10_000):
+            out.write(bytearray("".join(f"{line}\n" for line in block).encode("utf-8")))
+    finally:
+        out.close()
+
+
 def read_small_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs_and_path(spark, path)
     stream = fs.open(jpath)
