@@ -10,7 +10,7 @@ from cellsight.functions.timewin import utc_day, window_start
 from cellsight.operators.lines import distinct_kept_lines, file_window_start
 from cellsight.plans.signal_jobs import DISTINCT_KEPT_LINES_SQL
 from cellsight.session import fresh_dir
-from cellsight.sources.days import read_days, replace_days
+from cellsight.sources.parts import read_parts, replace_parts
 from cellsight.sources.tables import read_table
 
 
@@ -43,10 +43,10 @@ def publish_highway_report(
     """
     parsed = parse_lines(lines, zone)
     visitors = highway_visitors(distinct_kept_lines(parsed), cells, observations).withColumn("day", utc_day(F.col("window_start")))
-    replace_days(spark, report, visitors)
+    replace_parts(spark, report, visitors, "day")
     delivered = utc_day(file_window_start(F.col("file_name")))
-    replace_days(spark, rejects, rejected_rows(parsed, ["file_name", "line_no", "value"]).withColumn("day", delivered))
-    return read_days(spark, report, visitors.schema).drop("day")
+    replace_parts(spark, rejects, rejected_rows(parsed, ["file_name", "line_no", "value"]).withColumn("day", delivered), "day")
+    return read_parts(spark, report, visitors.schema).drop("day")
 
 
 def daily_highway_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Outputs are exactly-once in one of two ways:
 
 * the Parquet file sink, whose commit log lists only files of committed
   batches (readers of the folder never see a half-written batch);
-* ``foreachBatch`` writes into a folder named after the batch id, with
+* ``foreachBatch`` writes that replace their own earlier output or note the
   overwrite, so a batch replayed after a crash replaces its own output.
 
 Stateful steps (dedup, running aggregates) keep their state in the state
@@ -29,6 +29,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellsight.functions.parsing import kept_records, kept_rows, parse_lines, rejected_rows
 from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS, TWENTY_MINUTES_MS, window_start
@@ -38,10 +39,13 @@ from cellsight.operators.records import watchlist_join
 from cellsight.plans import versioned
 from cellsight.schemas import BAD_TIME, KEPT, RECORD_COLUMNS, TOO_FEW_FIELDS
 from cellsight.sources import fs
+from cellsight.sources.parts import read_parts, upsert_stream_batch
 from cellsight.sources.store import read_flat, read_store
 
 #: The stretch of time that a raw file covers.
 FILE_WINDOW_MS = 600_000
+#: Parts of the table of latest cells.
+PHONE_BUCKETS = 64
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -179,11 +183,12 @@ def dedup_lines_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC
 
 def cell_window_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC",
                               size_ms: int = TWENTY_MINUTES_MS, max_files_per_trigger: int = 100) -> None:
-    """Keep per (cell, window, phone) running counts in state; publish updated keys per batch.
+    """Keep per (cell, window, phone) running counts in state and their latest values in a result table.
 
     Late lines are counted in their own window however late they are, so
     there is no watermark; state is keyed by (cell, window, phone) in the
-    state store. Each batch's updated counts go to a folder per batch id.
+    state store. The table is kept by hour: a batch rewrites only the hours
+    that its lines belong to.
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
@@ -191,18 +196,19 @@ def cell_window_counts_stream(spark: SparkSession, paths: StreamPaths, zone: str
         "cgi", window_start(F.col("lastTime"), size_ms).alias("window_start"), "phone"
     )
     counts = rows.groupBy("cgi", "window_start", "phone").agg(F.count(F.lit(1)).alias("n"))
-    _run(
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_folder_writer(paths.output))
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.withColumn("hour", F.floor(F.col("window_start") / HOUR_MS))
+        keys = ["cgi", "window_start", "phone"]
+        upsert_stream_batch(spark, paths.output, hours, "hour", keys, lambda: -F.col("n"), paths.checkpoint, batch_id)
+
+    _run(counts.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(publish))
 
 
 def read_cell_window_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The result table: counts only grow, so the largest published count per key is current."""
-    updates = _read_batches(spark, path, "cgi string, window_start bigint, phone string, n bigint")
-    latest = updates.groupBy("cgi", "window_start", "phone").agg(F.max("n").alias("n"))
-    return latest.groupBy("cgi", "window_start").agg(
+    """Records and distinct phones per cell and window, from the result table."""
+    schema = T.StructType.fromDDL("cgi string, window_start bigint, phone string, n bigint, hour bigint")
+    return read_parts(spark, path, schema).groupBy("cgi", "window_start").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("phones")
     )
 
@@ -227,28 +233,32 @@ def read_reject_monitor(spark: SparkSession, path: str) -> DataFrame:
     return outcomes.join(latest, "outcome", "left").select("outcome", F.coalesce("lines", F.lit(0)).alias("lines"))
 
 
-def latest_cell_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC", max_files_per_trigger: int = 100) -> None:
+def latest_cell_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC", max_files_per_trigger: int = 100,
+                       buckets: int = PHONE_BUCKETS) -> None:
     """Each phone's latest (time, smallest cell) kept in state and upserted per batch.
 
     The state holds the best row so far; a late line can only win if it is
-    later, so it never replaces a later sighting.
+    later, so it never replaces a later sighting. The result table is kept in
+    ``buckets`` by phone, of which a batch rewrites those that it changes.
     """
     use_rocksdb_state(spark)
     parsed = parsed_stream(spark, paths.landing, zone, max_files_per_trigger)
     rows = kept_records(parsed).where(F.col("cgi") != "")
     best = rows.groupBy("phone").agg(F.min(F.struct((-F.col("lastTime")).alias("neg_time"), F.col("cgi"))).alias("best"))
     flat = best.select("phone", F.col("best.cgi").alias("cgi"), (-F.col("best.neg_time")).alias("lastTime"))
-    _run(
-        flat.writeStream.outputMode("update")
-        .option("checkpointLocation", paths.checkpoint)
-        .foreachBatch(_batch_folder_writer(paths.output))
-    )
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        dealt = batch.withColumn("bucket", F.pmod(F.xxhash64("phone"), F.lit(buckets)))
+        upsert_stream_batch(
+            spark, paths.output, dealt, "bucket", ["phone"], lambda: F.struct(-F.col("lastTime"), "cgi"), paths.checkpoint, batch_id
+        )
+
+    _run(flat.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint).foreachBatch(publish))
 
 
 def read_latest_cell(spark: SparkSession, path: str) -> DataFrame:
-    updates = _read_batches(spark, path, "phone string, cgi string, lastTime bigint")
-    best = updates.groupBy("phone").agg(F.min(F.struct((-F.col("lastTime")).alias("neg_time"), F.col("cgi"))).alias("best"))
-    return best.select("phone", F.col("best.cgi").alias("cgi"), (-F.col("best.neg_time")).alias("lastTime"))
+    schema = T.StructType.fromDDL("phone string, cgi string, lastTime bigint, bucket bigint")
+    return read_parts(spark, path, schema).drop("bucket")
 
 
 def session_rows_stream(spark: SparkSession, paths: StreamPaths, zone: str = "UTC", max_files_per_trigger: int = 100) -> None:

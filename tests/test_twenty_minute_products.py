@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellsight.operators.forecast import DAY_MS, road_flow_forecast
 from cellsight.operators.medians import lower_medians
 from cellsight.plans import daily_report, extract_jobs, flow_jobs
-from cellsight.sources.days import read_days, replace_days
+from cellsight.sources.parts import read_parts, replace_parts
 from cellsight.sources.tables import read_table
 
 
@@ -50,7 +50,7 @@ def test_publishing_the_report_again_changes_nothing(spark, tables):
         report = daily_report.publish_highway_report(spark, lines, cells, observations, f"{root}/report", f"{root}/rejects")
         results.append(sorted(map(tuple, report.collect())))
         schema = spark.createDataFrame([], rejects).schema
-        set_aside.append(read_days(spark, f"{root}/rejects", schema).groupBy("reason").count().orderBy("reason").collect())
+        set_aside.append(read_parts(spark, f"{root}/rejects", schema).groupBy("reason").count().orderBy("reason").collect())
     assert results[0] == results[1] and results[0]
     assert set_aside[0] == set_aside[1] and {r.reason for r in set_aside[0]} == {"too_few_fields", "bad_time"}
     assert all(n <= o <= p <= r for _, _, r, p, o, n in results[0])
@@ -59,11 +59,11 @@ def test_publishing_the_report_again_changes_nothing(spark, tables):
 def test_only_the_days_written_are_replaced(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/days"
     rows = spark.createDataFrame([("2024-03-04", 1), ("2024-03-05", 2), (None, 3)], "day string, n int").select("n", F.to_date("day").alias("day"))
-    assert read_days(spark, root, rows.schema).count() == 0
-    replace_days(spark, root, rows)
-    replace_days(spark, root, rows.where("n = 2").withColumn("n", F.lit(20)))
-    replace_days(spark, root, rows.limit(0))
-    assert {r.n: str(r.day) for r in read_days(spark, root, rows.schema).collect()} == {1: "2024-03-04", 20: "2024-03-05", 3: "None"}
+    assert read_parts(spark, root, rows.schema).count() == 0
+    replace_parts(spark, root, rows, "day")
+    replace_parts(spark, root, rows.where("n = 2").withColumn("n", F.lit(20)), "day")
+    replace_parts(spark, root, rows.limit(0), "day")
+    assert {r.n: str(r.day) for r in read_parts(spark, root, rows.schema).collect()} == {1: "2024-03-04", 20: "2024-03-05", 3: "None"}
 
 
 def test_callers_can_query_the_named_tables(spark):
