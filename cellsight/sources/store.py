@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from cellsight.schemas import RECORD_COLUMNS, RECORD_SCHEMA, STORE_READ_SCHEMA
 from cellsight.sources import commits, fs
 
+#: Parquet settings for looking up a phone across all cells: row groups that lack it are skipped by their Bloom filter,
+#: or by their dictionary where they have one.
+PHONE_INDEX = {"parquet.bloom.filter.enabled#phone": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 #: Bytes that a record takes in a compressed file, for planning file counts; measured files stay below it.
 STORED_ROW_BYTES = 16
 
@@ -111,7 +114,7 @@ def write_store(
         rows = dealt.repartition(buckets, "cgi", "bucket").select(*RECORD_COLUMNS)
     else:
         rows = rows.hint("rebalance", "cgi")
-    rows.write.partitionBy("cgi").mode(mode).parquet(path)
+    rows.write.partitionBy("cgi").mode(mode).options(**PHONE_INDEX).parquet(path)
 
 
 def append_flat(records: DataFrame, path: str, mode: str = "append") -> None:

@@ -10,8 +10,8 @@ Outputs are exactly-once in one of two ways:
 
 * the Parquet file sink, whose commit log lists only files of committed
   batches (readers of the folder never see a half-written batch);
-* ``foreachBatch`` writes that replace their own earlier output or note the
-  overwrite, so a batch replayed after a crash replaces its own output.
+* ``foreachBatch`` writes that note the batch they hold or replace their own
+  earlier output, so a batch replayed after a crash changes nothing.
 
 Stateful steps (dedup, running aggregates) keep their state in the state
 store (RocksDB when configured on the session), which lives in the
