@@ -129,7 +129,7 @@ def frequent_phrases(documents: DataFrame) -> DataFrame:
     in_order = texts.mapInArrow(_counted_phrases, "phrase binary, n long").repartitionByRange("phrase").sortWithinPartitions("phrase")
     sums = in_order.mapInArrow(_summed_prefixes, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
     words = F.when(F.octet_length("phrase") > 0, F.split(F.col("phrase").cast("string"), "\\x00")).otherwise(F.array().cast("array<string>"))
-    restored = F.transform(words, lambda w: F.translate(w, "\n", "\0"))
+    restored = F.transform(words, lambda w: F.replace(w, F.lit("\n"), F.lit("\0")))
     return sums.where((F.col("a") >= MIN_COUNT) | (F.octet_length("phrase") == 0)).select("lang", restored.alias("words"), "a")
 
 
