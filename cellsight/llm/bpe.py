@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -17,11 +16,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from cellsight.llm.text_arrays import blocks, codes_of, ragged, range_hashes, texts_of
 
-_OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
+_OTHER, _LETTER, _NUMBER, _SPACE, _END, _UNKNOWN = range(6)
 _SPACES = [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _NONE = np.iinfo(np.int32).max
 #: Below this code point, composing and lower-casing work on single characters.
@@ -31,15 +31,28 @@ _CACHE_IDS = 1 << 23
 
 
 @lru_cache(maxsize=1)
-def _kinds() -> np.ndarray:
-    """The kind of every code point: letter, number, white space or other."""
-    kinds = np.fromiter(
-        ({"L": _LETTER, "N": _NUMBER}.get(unicodedata.category(chr(c))[0], _OTHER) for c in range(0x110000)), np.uint8
-    )
+def _known_kinds() -> np.ndarray:
+    """The kind of every code point that this process has met."""
+    kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+    kinds[0xD800:0xE000] = _OTHER
     kinds[_SPACES] = _SPACE
     return kinds
 
 
+def _kinds_of(codes: np.ndarray) -> np.ndarray:
+    """Whether each code point is a letter, a number, white space or other, as the tokenizers library has it."""
+    known = _known_kinds()
+    kinds = known[codes]
+    if (kinds == _UNKNOWN).any():
+        new = np.unique(codes[kinds == _UNKNOWN])
+        known[new] = _OTHER
+        for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
+            found = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str("".join(map(chr, new.tolist())))
+            known[[ord(char) for char, _ in found]] = kind
+        kinds = known[codes]
+    return kinds
+
+
 def _byte_chars() -> list[str]:
     """The character that stands for each byte in vocabulary files: itself if printable, else one from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -180,7 +193,7 @@ class BytePairEncoder:
         pieces = self._normalized(pieces)
         codes = codes_of(pieces)
         piece_ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
-        kinds = _kinds()[codes]
+        kinds = _kinds_of(codes)
         kinds[piece_ends] = _END
         starts = _split_words(codes, kinds, self._join_space)
         ends = np.append(starts[1:], len(codes))

@@ -7,7 +7,6 @@ The piece probabilities are fitted by expectation maximisation on labelled texts
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -31,7 +30,6 @@ _PART_CHARS = 250_000
 _SMOOTHING = 0.01
 _ROUNDS = 3
 _START = "▁"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -154,7 +152,7 @@ class _Scorer:
         def values(words: list[str]) -> np.ndarray:
             """The words' log probabilities, and whether they hold a letter."""
             out = np.zeros((len(words), known + 1))
-            out[:, known] = [bool(_LETTER.search(w)) for w in words]
+            out[:, known] = [any(map(str.isalpha, w)) for w in words]
             for part in _in_parts(words) if known else ():
                 out[part, :known] = Lattice([words[i] for i in part], model.vocabulary).totals(probabilities)
             return out

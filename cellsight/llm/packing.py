@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,16 +41,18 @@ _PIECE_SCHEMA = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") el
 
 def _document_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all distinct words; for each text and word in it: text, place of the word, occurrences; words a text."""
-    parts, counts = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.int64)]
+    owners, words, times = ([np.zeros(0, kind)] for kind in (np.int32, np.int64, np.float32))
+    counts = [np.zeros(0, np.int64)]
     for start in range(0, len(texts), _TEXTS_AT_ONCE):
-        hashes, words = word_hashes(texts[start : start + _TEXTS_AT_ONCE], fold_case=True)
-        distinct, which = np.unique(hashes.view(np.int64), return_inverse=True)
-        keys, times = np.unique(np.repeat(np.arange(len(words)), words) * max(1, len(distinct)) + which, return_counts=True)
-        parts.append(np.stack([keys // max(1, len(distinct)) + start, distinct[keys % max(1, len(distinct))], times]))
-        counts.append(words)
-    owner, word, times = np.concatenate(parts, axis=1)
-    distinct, which = np.unique(word, return_inverse=True)
-    return distinct, owner, which, times, np.concatenate(counts)
+        hashes, n_words = word_hashes(texts[start : start + _TEXTS_AT_ONCE], fold_case=True)
+        which, distinct = pd.factorize(hashes.view(np.int64))
+        pair, pairs = pd.factorize(np.repeat(np.arange(len(n_words)), n_words) * max(1, len(distinct)) + which)
+        owners.append((pairs // max(1, len(distinct)) + start).astype(np.int32))
+        words.append(distinct[pairs % max(1, len(distinct))])
+        times.append(np.bincount(pair, minlength=len(pairs)).astype(np.float32))
+        counts.append(n_words)
+    word, distinct = pd.factorize(np.concatenate(words))
+    return distinct, np.concatenate(owners), word.astype(np.int32), np.concatenate(times), np.concatenate(counts)
 
 
 def _word_frequencies(dealt: DataFrame) -> DataFrame:
@@ -78,9 +81,9 @@ class _Shard:
         if len(known):
             having = np.where(known[at] == distinct, frequencies["n"][first][at], 1)
         total = frequencies["n"][frequencies["word"] == _ALL_WORDS]
-        size = _K1 * (1 - _B + _B * words / max(1, total[0] / documents if len(total) else 1))
-        rarity = np.log1p((documents - having + 0.5) / (having + 0.5))
-        weight = (rarity[word] * times * (_K1 + 1) / (times + size[owner])).astype(np.float32)
+        size = (_K1 * (1 - _B + _B * words / max(1, total[0] / documents if len(total) else 1))).astype(np.float32)
+        rarity = np.log1p((documents - having + 0.5) / (having + 0.5)).astype(np.float32)
+        weight = rarity[word] * times * np.float32(_K1 + 1) / (times + size[owner])
         here = np.bincount(word, minlength=len(distinct))
         common = here * _COMMON > len(texts)
         column = np.cumsum(common) - 1

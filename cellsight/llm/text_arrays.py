@@ -15,6 +15,8 @@ BLOCK_CHARS = 1 << 20
 
 _BLANK = re.compile("[ \t-\r]")
 _BASE = 0x9E3779B97F4A7C15
+#: Added for each item of a run; no small multiple of a power of the base.
+_PER_ITEM = 0xD1B54A32D192ED03
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
@@ -44,7 +46,8 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     powers, inverses = _powers(1 << max(BLOCK_CHARS.bit_length(), len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values.astype(np.uint64, copy=False) * powers[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    # The factor keeps a run that ends in zeros apart from shorter ones.
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64) * np.uint64(_PER_ITEM))
 
 
 def blocks(texts: Sequence[str], cut: Callable[[str, int], int], size: int = BLOCK_CHARS) -> Iterator[tuple[list[int], list[str]]]:

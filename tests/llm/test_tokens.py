@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from cellsight.llm.bpe import decode, encode, encoder
 from cellsight.llm.packing import END_OF_TEXT, SEQUENCE_TOKENS, packed
-from cellsight.llm.text_arrays import blocks, cut_at_blank, word_hashes
+from cellsight.llm.text_arrays import blocks, cut_at_blank, range_hashes, word_hashes
 from cellsight.llm.token_counts import token_count
 from cellsight.llm.vocabularies import vocabulary_file
 
@@ -35,6 +35,15 @@ def test_ids_match_the_library(name):
     assert encoder(path).count(texts).tolist() == [len(x) for x in expected]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_character_counts_as_in_the_library(name):
+    """Letters, numbers and signs, those that Unicode has added lately too."""
+    path = vocabulary_file(name)
+    texts = ["".join(f"a{chr(c)}b {chr(c)}1 {chr(c)}{chr(c)}x" for c in range(at, at + 64)) for at in range(0, 0x20000, 64) if not 0xD7C0 < at < 0xE000]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in encoder(path).encode(texts)] == expected
+
+
 def test_columns_count_and_restore_texts(spark):
     path = vocabulary_file("byte_bpe_50k.json")
     rows = spark.createDataFrame([(t,) for t in [*made_up_texts()[:200], None]], "text string")
@@ -43,6 +52,13 @@ def test_columns_count_and_restore_texts(spark):
         assert restored == (text or "") and len(ids) == 4 * n
 
 
+def test_runs_that_end_in_zeros_have_hashes_of_their_own():
+    runs = [[96, 0], [97], [95, 0, 0], [32, 0, 0], [32, 1], [96, 0]]
+    ends = np.cumsum([len(r) for r in runs])
+    hashes = range_hashes(np.array(sum(runs, []), np.uint32), ends - [len(r) for r in runs], ends)
+    assert hashes[0] == hashes[-1] and len(set(hashes)) == 5
+
+
 def test_long_texts_are_cut_between_words():
     text = "one two  three " * 50
     pieces = [p for _, block in blocks([text, "", text], cut_at_blank, 40) for p in block]
