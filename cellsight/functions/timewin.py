@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWENTY_MINUTES_MS = 1_200_000
+DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 HALF_HOUR_MS = 1_800_000
 MINUTE_MS = 60_000

@@ -191,3 +191,24 @@ def city_to_city_flow(sightings: DataFrame, cells: DataFrame) -> DataFrame:
     days = placed.groupBy("phone", day.alias("day_start")).agg(latest).select("phone", "day_start", F.col("latest.city").alias("from_city"))
     next_day = days.select("phone", (F.col("day_start") - day_ms).alias("day_start"), F.col("from_city").alias("to_city"))
     return days.join(next_day, ["phone", "day_start"]).groupBy("day_start", "from_city", "to_city").agg(F.count(F.lit(1)).alias("phones"))
+
+
+def city_visitor_stays(sightings: DataFrame, observations: DataFrame, cells: DataFrame) -> DataFrame:
+    """Stays of non-resident visitors in each city, by their origin there and the number of nights.
+
+    A stay is a run of consecutive UTC days on which the phone was seen in the city; a day trip has no night. Visitors
+    with several origins in a city count under each.
+    """
+    cities = cells.where("city IS NOT NULL").select("cgi", "city")
+    foreign = observations.where("phone IS NOT NULL AND NOT is_resident").join(cities, "cgi")
+    origins = foreign.select("phone", "city", "origin_type", "origin_name").distinct()
+    day = F.floor(F.col("lastTime") / 86_400_000)
+    seen = sightings.where("phone IS NOT NULL AND lastTime IS NOT NULL").join(cities, "cgi").select("phone", "city", day.alias("day")).distinct()
+    visits = seen.join(origins.select("phone", "city").distinct(), ["phone", "city"], "left_semi")
+    # Days in a row have the same difference to their number in the row.
+    number = F.row_number().over(Window.partitionBy("phone", "city").orderBy("day"))
+    runs = visits.withColumn("run", F.col("day") - number).groupBy("phone", "city", "run").agg((F.count(F.lit(1)) - 1).cast("int").alias("nights"))
+    stays = runs.groupBy("phone", "city", "nights").agg(F.count(F.lit(1)).alias("stays"))
+    return stays.join(origins, ["phone", "city"]).groupBy("city", "origin_type", "origin_name", "nights").agg(
+        F.sum("stays").alias("stays"), F.count(F.lit(1)).alias("phones")
+    )

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellsight.functions.timewin import HALF_HOUR_MS, HOUR_MS, TWENTY_MINUTES_MS, window_start
+from cellsight.functions.timewin import DAY_MS, HALF_HOUR_MS, HOUR_MS, TWENTY_MINUTES_MS, window_start
 from cellsight.operators.medians import lower_medians
 from cellsight.sources.tables import staged
 
@@ -291,6 +291,32 @@ def road_od_matrix(trips: DataFrame) -> DataFrame:
     )
 
 
+def highway_peak_load(trips: DataFrame) -> DataFrame:
+    """For each highway and UTC day, the most phones with a trip under way at one moment, and the first such moment.
+
+    Trips of one phone on a road never overlap, so phones are counted by adding one where a trip starts and taking one
+    away after its end. Running totals are taken minute by minute, then over the minutes of a day: no task needs all
+    trips of a busy road.
+    """
+    day_of = {c: F.col(c) - F.pmod(F.col(c), F.lit(DAY_MS)) for c in ("trip_start", "trip_end")}
+    days = trips.select("road_code", "trip_start", "trip_end", F.explode(F.sequence(*day_of.values(), F.lit(DAY_MS))).alias("day_start"))
+    begins = F.struct(F.greatest("trip_start", "day_start").alias("at"), F.lit(1).alias("change"))
+    ends = F.struct((F.col("trip_end") + 1).alias("at"), F.lit(-1).alias("change"))
+    changes = days.select("road_code", "day_start", F.inline(F.array(begins, ends))).where(F.col("at") < F.col("day_start") + DAY_MS)
+    minute = ["road_code", "day_start", F.floor((F.col("at") - F.col("day_start")) / 60_000).alias("minute")]
+    moments = changes.groupBy(*minute, "at").agg(F.sum("change").alias("change"))
+    in_minute = Window.partitionBy("road_code", "day_start", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = moments.withColumn("phones", F.sum("change").over(in_minute))
+    minutes = running.groupBy("road_code", "day_start", "minute").agg(
+        F.max(F.struct("phones", (-F.col("at")).alias("before"))).alias("peak"), F.sum("change").alias("change")
+    )
+    earlier = Window.partitionBy("road_code", "day_start").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = minutes.select("road_code", "day_start", (F.col("peak.phones") + carried).alias("phones"), "peak.before")
+    best = peaks.groupBy("road_code", "day_start").agg(F.max(F.struct("phones", "before")).alias("peak"))
+    return best.select("road_code", "day_start", "peak.phones", (-F.col("peak.before")).alias("peak_time"))
+
+
 def sessions(
     records: DataFrame, max_gap_ms: int = HALF_HOUR_MS, chunk_ms: int = DEFAULT_CHUNK_MS, target_rows: int = DEFAULT_TARGET_ROWS
 ) -> DataFrame:

@@ -109,6 +109,11 @@ def city_to_city_flow(spark: SparkSession, d: str) -> DataFrame:
     return flows.city_to_city_flow(read_table(spark, d, "sightings"), read_table(spark, d, "cell_sites"))
 
 
+def city_visitor_stays(spark: SparkSession, d: str) -> DataFrame:
+    """How long non-resident visitors stay in each city, by where they come from."""
+    return flows.city_visitor_stays(_s(spark, d), read_table(spark, d, "observations"), _cells(spark, d))
+
+
 # -- reference SQL (DuckDB, tables as views under their own names) ------------
 
 def _win(col: str, size: int) -> str:
@@ -228,3 +233,22 @@ SELECT a.day * 86400000 AS day_start, a.city AS from_city, b.city AS to_city, co
 FROM days a JOIN days b ON a.phone = b.phone AND b.day = a.day + 1 AND a.r = 1 AND b.r = 1
 GROUP BY ALL
 """
+
+CITY_VISITOR_STAYS_SQL = """
+WITH visitors AS (
+  SELECT DISTINCT o.phone, c.city, o.origin_type, o.origin_name FROM observations o JOIN cell_sites c ON c.cgi = o.cgi
+  WHERE o.is_resident = false AND o.phone IS NOT NULL AND c.city IS NOT NULL),
+days AS (
+  SELECT DISTINCT s.phone, c.city, CAST(make_timestamp(s."lastTime" * 1000) AS DATE) AS day
+  FROM sightings s JOIN cell_sites c ON c.cgi = s.cgi
+  WHERE s.phone IS NOT NULL AND s."lastTime" IS NOT NULL AND c.city IS NOT NULL),
+starts AS (
+  SELECT a.* FROM days a ANTI JOIN days b ON a.phone = b.phone AND a.city = b.city AND a.day = b.day + 1),
+lasts AS (
+  SELECT a.* FROM days a ANTI JOIN days b ON a.phone = b.phone AND a.city = b.city AND a.day = b.day - 1),
+stays AS (
+  SELECT s.phone, s.city, s.day, min(l.day) - s.day AS nights
+  FROM starts s JOIN lasts l ON s.phone = l.phone AND s.city = l.city AND l.day >= s.day GROUP BY s.phone, s.city, s.day)
+SELECT city, origin_type, origin_name, CAST(nights AS INTEGER) AS nights, count(*) AS stays, count(DISTINCT phone) AS phones
+FROM stays JOIN visitors USING (phone, city) GROUP BY ALL
+"""

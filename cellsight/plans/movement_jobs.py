@@ -52,6 +52,11 @@ def road_od_matrix(spark: SparkSession, d: str) -> DataFrame:
     return sequences.road_od_matrix(sequences.highway_trips(_s(spark, d), _cells(spark, d)))
 
 
+def highway_peak_load(spark: SparkSession, d: str) -> DataFrame:
+    """The most phones travelling on each highway at one moment of each day, and when that was."""
+    return sequences.highway_peak_load(sequences.highway_trips(_s(spark, d), _cells(spark, d)))
+
+
 def companion_phones(spark: SparkSession, d: str) -> DataFrame:
     return companions.companion_phones(_s(spark, d))
 
@@ -180,6 +185,19 @@ SELECT road_code, entry_cgi, exit_cgi, count(*) AS trips, count(DISTINCT phone)
 FROM ({HIGHWAY_TRIPS_SQL}) GROUP BY 1, 2, 3
 """
 
+HIGHWAY_PEAK_LOAD_SQL = f"""
+WITH trips AS ({HIGHWAY_TRIPS_SQL}),
+parts AS (
+  SELECT phone, road_code, trip_start, trip_end, unnest(generate_series(
+    trip_start - ((trip_start % 86400000) + 86400000) % 86400000, trip_end, 86400000)) AS day_start FROM trips),
+moments AS (SELECT DISTINCT road_code, day_start, greatest(trip_start, day_start) AS moment FROM parts),
+loads AS (
+  SELECT m.road_code, m.day_start, m.moment, count(DISTINCT t.phone) AS phones
+  FROM moments m JOIN trips t ON t.road_code = m.road_code AND m.moment BETWEEN t.trip_start AND t.trip_end GROUP BY ALL)
+SELECT road_code, day_start, max(phones) AS phones, arg_max(moment, (phones, -moment)) AS peak_time
+FROM loads GROUP BY road_code, day_start
+"""
+
 COMPANION_PHONES_SQL = """
 WITH s AS (SELECT DISTINCT cgi, phone, "lastTime" FROM sightings
            WHERE phone IS NOT NULL AND cgi IS NOT NULL AND "lastTime" IS NOT NULL)
