@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellsight.llm.bpe import encoder
 from cellsight.llm.shards import in_shards
-from cellsight.llm.text_arrays import ragged, texts_of, word_hashes
+from cellsight.llm.text_arrays import give_back_memory, ragged, texts_of, word_hashes
 from cellsight.llm.vocabularies import vocabulary_file
 
 SEQUENCE_TOKENS = 2048
@@ -30,6 +30,8 @@ SHARD_BYTES = 16_000_000
 HELD_TOKENS = 16_000_000
 #: Words that at least one in so many documents of a shard has are kept as a full matrix.
 _COMMON = 8
+#: The index is made smaller when a lesser part of its documents is unused.
+_STILL_UNUSED = 0.8
 #: Texts whose words are held one by one at a time.
 _TEXTS_AT_ONCE = 256
 #: Stands for all words together among the document frequencies.
@@ -86,27 +88,44 @@ class _Shard:
         weight = rarity[word] * times * np.float32(_K1 + 1) / (times + size[owner])
         here = np.bincount(word, minlength=len(distinct))
         common = here * _COMMON > len(texts)
-        column = np.cumsum(common) - 1
+        self._row = np.where(common, np.cumsum(common) - 1, -1)
         full = common[word]
-        self._full = np.zeros((len(texts), int(common.sum())), np.float32)
-        self._full[owner[full], column[word[full]]] = weight[full]
-        rare = ~full & (here[word] > 1)
+        self._full = np.zeros((int(common.sum()), len(texts)), np.float32)
+        self._full[self._row[word[full]], owner[full]] = weight[full]
+        shared = here[word] > 1
+        self._words, self._first = word[shared], np.searchsorted(owner[shared], np.arange(len(texts) + 1))
+        rare = shared & ~full
         owner, word, weight = owner[rare], word[rare], weight[rare]
-        self._words, self._first = word, np.searchsorted(owner, np.arange(len(texts) + 1))
         order = np.argsort(word, kind="stable")
         self._posted, self._weights = owner[order], weight[order]
         self._bounds = np.searchsorted(word[order], np.arange(len(distinct) + 1))
         self.unused = np.ones(len(texts), bool)
+        self._indexed = np.arange(len(texts))
+
+    def _drop_used(self) -> None:
+        """Take used documents out of the index, whose places count the remaining ones from then on."""
+        left = self.unused[self._indexed]
+        posted = left[self._posted]
+        self._bounds = np.append(0, np.cumsum(posted))[self._bounds]
+        self._posted, self._weights = (np.cumsum(left) - 1)[self._posted[posted]], self._weights[posted]
+        self._full, self._indexed = self._full[:, left], self._indexed[left]
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents that share words with the seed, the best first."""
+        if np.count_nonzero(self.unused) < _STILL_UNUSED * len(self._indexed):
+            self._drop_used()
+        if not len(self._indexed):
+            return
         words = self._words[self._first[seed] : self._first[seed + 1]]
+        rows = self._row[words]
+        words = words[rows < 0]
         found = ragged(self._bounds[words], self._bounds[words + 1] - self._bounds[words])
-        scores = np.bincount(self._posted[found], self._weights[found], len(self.unused))
-        scores = (scores + self._full @ (self._full[seed] > 0).astype(np.float32)) * self.unused
+        scores = np.bincount(self._posted[found], self._weights[found], len(self._indexed))
+        scores = (scores + self._full[rows[rows >= 0]].sum(axis=0)) * self.unused[self._indexed]
+        indexed = self._indexed
         while scores[best := int(scores.argmax())] > 0:
             scores[best] = 0
-            yield best
+            yield int(indexed[best])
 
 
 @dataclass
@@ -209,6 +228,8 @@ def packed(documents: DataFrame, vocabulary: str, shard_bytes: int = SHARD_BYTES
                     sequences.pieces = []
         if texts:
             done.append(pieces_of())
+        del names, texts, ids
+        give_back_memory()
         return pa.concat_tables(done)
 
     return dealt.groupBy("shard").cogroup(_word_frequencies(dealt).groupBy("shard")).applyInArrow(pack, _PIECES)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsight.llm.tables import saved
-from cellsight.llm.text_arrays import mix, texts_of, word_hashes
+from cellsight.llm.text_arrays import few_rows, give_back_memory, mix, texts_of, word_hashes
 
 #: For statistics of a fixed size, words fall into this many terms by their hash.
 TERM_BITS = 17
@@ -55,7 +55,7 @@ def term_statistics(documents: DataFrame) -> TermStatistics:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((1 << TERM_BITS) + 2, np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             _, terms, _, words = document_terms(texts_of(batch.column(0)))
             totals[:-2] += np.bincount(terms, minlength=1 << TERM_BITS)
             totals[-2:] += len(words), words.sum()
@@ -107,7 +107,7 @@ def _cells(documents: DataFrame, shards: int, rows: int) -> DataFrame:
     statistics = term_statistics(learned)
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             vectors = [v.tobytes() for v in _vectors(texts_of(batch.column(1)), statistics)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(vectors, pa.binary())], ["place", "vector"])
 
@@ -117,11 +117,12 @@ def _cells(documents: DataFrame, shards: int, rows: int) -> DataFrame:
     centres = _clusters(np.frombuffer(b"".join(found["vector"].to_pylist()), np.float32).reshape(-1, DIMENSIONS), clusters)
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             likeness = _vectors(texts_of(batch.column("text")), statistics) @ centres.T
             rows, first = np.arange(len(likeness)), likeness.argmax(axis=1)
             likeness[rows, first] = -np.inf
             yield batch.append_column("cell", pa.array(first * len(centres) + likeness.argmax(axis=1), pa.int64()))
+        give_back_memory()
 
     return documents.mapInArrow(place, "doc_id long, text string, place long, size long, cell long")
 

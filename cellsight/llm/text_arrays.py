@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -143,6 +144,21 @@ def texts_of(column: pa.Array | pa.ChunkedArray | pd.Series) -> list[str]:
     return [x if isinstance(x, str) else "" for x in values]
 
 
+def few_rows(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, for work whose arrays are many times as large as the texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. Python workers live on after a task, and several of them share an executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions of all runs start, start + 1, ..., start + length - 1, one run after another."""
     before = np.cumsum(lengths) - lengths
