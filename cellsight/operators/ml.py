@@ -92,43 +92,49 @@ def residency_classifier(sightings: DataFrame, observations: DataFrame, cells: D
 
 
 def cell_profiles(observations: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per-cell visitor make-up: origin mix, non-resident share, and a 4-part daily profile."""
-    ot = F.col("origin_type")
-    mix = observations.groupBy("cgi").agg(
-        *[F.avg((ot == t).cast("double")).alias(f"type{t}_share") for t in ORIGIN_TYPES],
-        F.avg((F.col("is_resident") == F.lit(False)).cast("double")).alias("nonresident_share"),
-    )
-    hour = F.floor(F.pmod(F.col("lastTime"), F.lit(86_400_000)) / 3_600_000)
-    part = F.floor(hour / 6)
-    daily = sightings.where(F.col("cgi").isNotNull() & F.col("lastTime").isNotNull()).groupBy("cgi").agg(
-        *[F.avg((part == p).cast("double")).alias(f"quarter{p}_share") for p in range(4)],
-        F.log1p(F.count(F.lit(1))).alias("log_sightings"),
+    """Each cell's visitors by origin, residency and quarter of the day, as shares.
+
+    A visitor counts once, however often they were seen. Shares are null where nothing is known: a cell without
+    observations isn't one without foreign visitors.
+    """
+    visitors = observations.where("cgi IS NOT NULL AND phone IS NOT NULL").groupBy("cgi", "phone").agg(
+        *[F.max((F.col("origin_type") == t).cast("int")).alias(f"type{t}") for t in ORIGIN_TYPES],
+        F.max((~F.col("is_resident")).cast("int")).alias("nonresident"),
     )
-    return mix.join(daily, "cgi", "full_outer").na.fill(0.0)
+    mix = visitors.groupBy("cgi").agg(*[F.avg(c).alias(f"{c}_share") for c in visitors.columns[2:]])
+    quarter = F.floor(F.pmod(F.col("lastTime"), F.lit(86_400_000)) / 21_600_000)
+    known = sightings.where("cgi IS NOT NULL AND phone IS NOT NULL AND lastTime IS NOT NULL")
+    seen = known.select("cgi", "phone", quarter.alias("quarter")).distinct()
+    daily = seen.groupBy("cgi").agg(*[F.avg((F.col("quarter") == q).cast("int")).alias(f"quarter{q}_share") for q in range(4)])
+    return mix.join(daily, "cgi", "full_outer")
 
 
 PROFILE_COLUMNS = [
     "type1_share", "type2_share", "type3_share", "type4_share", "nonresident_share",
-    "quarter0_share", "quarter1_share", "quarter2_share", "quarter3_share", "log_sightings",
+    "quarter0_share", "quarter1_share", "quarter2_share", "quarter3_share",
 ]
 
 
 def cell_visitor_clusters(observations: DataFrame, sightings: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """k-means clusters of cells by visitor make-up; returns the profile and ``cluster``.
+    """k-means clusters of cells by the make-up of their visitors; returns the profile and ``cluster``.
 
     k-means trains distributed; each cell is then assigned to its nearest
-    centre with plain column arithmetic.
+    centre with plain column arithmetic. An unknown share counts as the mean
+    of all cells, so that it pulls a cell nowhere.
     """
     profiles = cell_profiles(observations, sightings)
-    assembled = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="raw").transform(profiles)
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled)
-    model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed).fit(scaler.transform(assembled))
-    z = _scaled(PROFILE_COLUMNS, scaler.mean.toArray().tolist(), scaler.std.toArray().tolist())
+    statistics = [f(c).alias(f"{f.__name__}_{c}") for f in (F.mean, F.stddev) for c in PROFILE_COLUMNS]
+    found = [x or 0.0 for x in profiles.agg(*statistics).first()]
+    scaled = [
+        F.coalesce((F.col(c) - mean) / (deviation or 1.0), F.lit(0.0))
+        for c, mean, deviation in zip(PROFILE_COLUMNS, found, found[len(PROFILE_COLUMNS) :])
+    ]
+    points = profiles.select("cgi", *[x.alias(c) for c, x in zip(PROFILE_COLUMNS, scaled)])
+    features = VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="features").transform(points)
+    model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed).fit(features)
     candidates = []
     for idx, centre in enumerate(model.clusterCenters()):
-        dist = F.lit(0.0)
-        for zi, ci in zip(z, centre.tolist()):
-            dist = dist + (zi - F.lit(float(ci))) * (zi - F.lit(float(ci)))
-        candidates.append(F.struct(dist.alias("d"), F.lit(idx).alias("cluster")))
+        distance = sum(((x - float(c)) * (x - float(c)) for x, c in zip(scaled, centre)), F.lit(0.0))
+        candidates.append(F.struct(distance.alias("d"), F.lit(idx).alias("cluster")))
     nearest = F.least(*candidates) if len(candidates) > 1 else candidates[0]
     return profiles.select("cgi", nearest.getField("cluster").cast("int").alias("cluster"), *PROFILE_COLUMNS)

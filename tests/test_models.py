@@ -1,5 +1,6 @@
 """Learned outputs: held-out accuracy of the residency model, shape of the clusters."""
 
+from cellsight.operators.ml import cell_visitor_clusters
 from cellsight.plans import movement_jobs
 
 
@@ -24,3 +25,21 @@ def test_cell_clusters_cover_every_cell_once(spark, tables):
     rows = out.collect()
     assert len({r.cgi for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(6))
+
+
+def test_cells_with_like_visitors_share_a_cluster(spark):
+    """Half of the cells have local visitors by day, half foreign ones by night; how busy they are varies and tells nothing."""
+    observed, seen = [], []
+    for cell in range(20):
+        foreign = cell % 2 == 1
+        for visitor in range(5 + 10 * (cell % 3)):
+            phone = f"{cell}-{visitor}"
+            if cell < 18:  # nothing is known of the last two cells' visitors but when they come
+                observed += [(str(cell), phone, 4 if foreign else 1, "x", not foreign)] * (1 + visitor % 3)
+            seen += [(str(cell), (2 if foreign else 13) * 3_600_000 + i, phone) for i in range(1 + cell)]
+    observations = spark.createDataFrame(observed, "cgi string, phone string, origin_type int, origin_name string, is_resident boolean")
+    found = cell_visitor_clusters(observations, spark.createDataFrame(seen, "cgi string, lastTime long, phone string"), k=2).collect()
+    clusters = {int(r.cgi): r.cluster for r in found}
+    assert len(clusters) == 20 and clusters[0] != clusters[1]
+    assert all(cluster == clusters[cell % 2] for cell, cluster in clusters.items())
+    assert next(r for r in found if r.cgi == "19").nonresident_share is None
