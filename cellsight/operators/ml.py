@@ -58,12 +58,8 @@ def is_holdout(phone_col) -> F.Column:
     return F.substring(phone_col, -1, 1).isin("0", "5")
 
 
-def _scaled(cols: list[str], mean: list[float] | None, std: list[float]) -> list[F.Column]:
-    out = []
-    for c, i in zip(cols, range(len(cols))):
-        centred = F.col(c) - F.lit(mean[i]) if mean is not None else F.col(c)
-        out.append(centred / F.lit(std[i]) if std[i] > 0 else F.lit(0.0))
-    return out
+def _scaled(cols: list[str], std: list[float]) -> list[F.Column]:
+    return [F.col(c) / F.lit(deviation) if deviation > 0 else F.lit(0.0) for c, deviation in zip(cols, std)]
 
 
 def residency_classifier(sightings: DataFrame, observations: DataFrame, cells: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def residency_classifier(sightings: DataFrame, observations: DataFrame, cells: D
     )
     weights = model.coefficients.toArray().tolist()
     margin = F.lit(float(model.intercept))
-    for w, x in zip(weights, _scaled(FEATURE_COLUMNS, None, scaler.std.toArray().tolist())):
+    for w, x in zip(weights, _scaled(FEATURE_COLUMNS, scaler.std.toArray().tolist())):
         margin = margin + F.lit(float(w)) * x
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
     return test.select("phone", "label", score.alias("score"))
