@@ -19,8 +19,13 @@ from cellsight.schemas import RECORD_COLUMNS, RECORD_SCHEMA, STORE_READ_SCHEMA
 from cellsight.sources import commits, fs
 
 #: Parquet settings for looking up a phone across all cells: row groups that lack it are skipped by their Bloom filter,
-#: or by their dictionary where they have one.
-PHONE_INDEX = {"parquet.bloom.filter.enabled#phone": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+#: or by their dictionary where they have one. A filter gets the least size that its phones need, from 64 bytes to 1 MB:
+#: with fewer sizes to choose from, a cell with few records takes up 64 KB.
+PHONE_INDEX = {
+    "parquet.bloom.filter.enabled#phone": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#phone": "15",
+}
 #: Bytes that a record takes in a compressed file, for planning file counts; measured files stay below it.
 STORED_ROW_BYTES = 16
 

@@ -1,5 +1,6 @@
 """Looking up a phone in a store that is partitioned by cell."""
 
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -30,3 +31,12 @@ def test_files_without_a_phone_are_skipped(spark):
     found = store.where(F.col("phone") == one.phone)
     assert _rows_scanned(found) == 150_000 and found.first().cgi == "7-2"
     assert _rows_scanned(store.where(F.col("phone") == "10000150000x")) == 0
+
+
+def test_the_index_of_a_small_cell_is_small(spark):
+    """50 cells with 40 made-up phones each: a file takes no more than one block of a disk."""
+    cell, phone = F.concat(F.col("id") % 50, F.lit("-1")), F.format_string("1%010d", F.col("id") * 7919)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    write_store(spark.range(2_000).select(cell.alias("cgi"), F.col("id").alias("lastTime"), phone.alias("phone")), path)
+    sizes = [file.stat().st_size for file in pathlib.Path(path).rglob("*.parquet")]
+    assert len(sizes) == 50 and max(sizes) <= 4096
