@@ -245,3 +245,12 @@ def test_sql_forms_equal_dataframe_forms(spark, tables):
     assert rows(rec.sql_after_threshold(s, 1709856000000)) == rows(rec.after_threshold(s, 1709856000000))
     plan = _plan(rec.sql_after_threshold(s, 1709856000000))
     assert "GreaterThan(lastTime,1709856000000)" in plan
+
+
+def test_many_small_cells_are_written_by_several_tasks(spark):
+    """Each file takes time of its own, however few bytes a store has."""
+    path = _tmp() + "/store"
+    write_store(spark.range(200).select(F.concat("id", F.lit("-1")).alias("cgi"), F.col("id").alias("lastTime"), F.lit("p").alias("phone")), path)
+    files = [f for d in fs.list_dirs(spark, path) for f in fs.list_files(spark, f"{path}/{d}") if f.endswith(".parquet")]
+    assert len(files) == 200
+    assert len({f.split("-")[1] for f in files}) == 8
