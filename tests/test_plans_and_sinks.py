@@ -254,3 +254,41 @@ def test_many_small_cells_are_written_by_several_tasks(spark):
     files = [f for d in fs.list_dirs(spark, path) for f in fs.list_files(spark, f"{path}/{d}") if f.endswith(".parquet")]
     assert len(files) == 200
     assert len({f.split("-")[1] for f in files}) == 8
+
+
+def _many_cells(spark):
+    """5,000 made-up records of 500 cells and of none."""
+    cell = F.when(F.col("id") % 501 > 0, F.concat(F.col("id") % 501, F.lit("-1"))).otherwise("")
+    return spark.range(5_000).select(cell.alias("cgi"), F.col("id").alias("lastTime"), F.lit("p").alias("phone"))
+
+
+def _files(spark, root, version=None):
+    return {r.file for r in read_store(spark, root, version).select(F.input_file_name().alias("file")).collect()}
+
+
+def test_rewrites_and_merges_of_many_cells_write_few_files(spark):
+    root, rows = _tmp() + "/store", _many_cells(spark)
+    versioned.commit_replace(spark, root, rows.where("lastTime % 2 = 0"))
+    store_jobs.merge_records(spark, root, read_store(spark, root).unionByName(rows.where("lastTime % 2 = 1")))
+    assert len(_files(spark, root)) <= 16
+    store_jobs.dedup_store(spark, root)
+    assert len(_files(spark, root)) <= 8
+    before = sorted(map(tuple, read_store(spark, root).collect()), key=repr)
+    assert before == sorted(((r.cgi or None, r.lastTime, r.phone) for r in rows.collect()), key=repr)
+    store_jobs.compact_store(spark, root, root)
+    assert len(_files(spark, root)) == 501
+    assert sorted(map(tuple, read_store(spark, root).collect()), key=repr) == before
+
+
+def test_streamed_batches_move_into_cell_folders_once(spark):
+    root, rows = _tmp() + "/store", _many_cells(spark)
+    for batch in range(3):
+        versioned.commit_stream_batch(spark, root, rows.where(F.col("lastTime") % 3 == batch), "stream", batch)
+    assert len(_files(spark, root)) <= 24 and read_store(spark, root).count() == 5_000
+    versioned.commit_append(spark, root, rows.limit(1))
+    versioned.settle_streamed(spark, root)
+    assert read_store(spark, root).count() == 5_001 and len(_files(spark, root)) == 502
+    assert all("/cgi=" in file for file in _files(spark, root))
+    version = versioned.current_version(spark, root)
+    versioned.settle_streamed(spark, root)
+    assert versioned.current_version(spark, root) == version
