@@ -55,6 +55,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename a file unless the new name is taken (False then). Other errors are raised."""
     jvm = spark.sparkContext._jvm

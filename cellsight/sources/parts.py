@@ -8,10 +8,7 @@ each part, however often parts have been replaced.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsight.sources import commits, fs, leases
@@ -54,30 +51,3 @@ def read_parts(spark: SparkSession, root: str, schema: T.StructType, parts: set[
         return spark.createDataFrame([], schema)
     base = f"{root}/{commits.LOADS}"
     return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{x}" for x in loads)).select(*schema.names)
-
-
-def upsert_stream_batch(
-    spark: SparkSession,
-    root: str,
-    rows: DataFrame,
-    part: str,
-    keys: Sequence[str],
-    newest: Callable[[], F.Column],
-    stream: str,
-    batch_id: int,
-) -> None:
-    """Put a stream's changed rows into a table of one row per key; a batch that is replayed changes nothing.
-
-    Of a key's old and new rows the one with the least ``newest()`` stays.
-    Only the parts of the changed keys are read and written again.
-    """
-    base = commits.current(spark, root)
-    if base.streams.get(stream, -1) >= batch_id:
-        return
-    rows = rows.persist()
-    touched = {f"{part}={r[0]}" for r in rows.select(part).distinct().collect()}
-    others = [c for c in rows.columns if c not in (part, *keys)]
-    both = read_parts(spark, root, rows.schema, touched).unionByName(rows)
-    best = both.groupBy(part, *keys).agg(F.min_by(F.struct(*others), newest()).alias("row")).select(part, *keys, "row.*")
-    replace_parts(spark, root, best, part, base, streams=base.streams | {stream: batch_id})
-    rows.unpersist()

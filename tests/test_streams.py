@@ -3,6 +3,10 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from cellsight.sources import commits
+from cellsight.sources.upserts import read_upserted, upsert_stream_batch
 from cellsight.streaming import jobs
 
 PHONES = 30
@@ -26,3 +30,24 @@ def test_closed_windows_count_few_phones_exactly(spark):
     found = jobs.read_window_counts_output(spark, paths.output).collect()
     assert len(found) == 600
     assert {(r.records, r.phones_estimate) for r in found} == {(PHONES, PHONES)}
+
+
+def test_upserts_write_changes_only_and_keep_few_folders(spark):
+    """Each of 12 batches changes one key that all share and adds 500 of its own; the latest batch is then replayed."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+
+    def latest():
+        return [F.max("n").alias("n")]
+
+    written = 0
+    for batch in range(12):
+        rows = spark.range(batch * 500, batch * 500 + 500).selectExpr("id AS key", "1L AS n")
+        rows = rows.union(spark.sql(f"SELECT -1L, {batch}L")).coalesce(1)
+        for _ in range(2 if batch == 11 else 1):
+            upsert_stream_batch(spark, root, rows, ["key"], latest, "stream", batch)
+        loads = commits.current(spark, root).loads
+        assert len(loads) <= 5
+        written += spark.read.parquet(f"{root}/{commits.LOADS}/{loads[-1]}").count()
+    assert written < 12 * 501 * 3
+    found = {r.key: r.n for r in read_upserted(spark, root, rows.schema, ["key"], latest).collect()}
+    assert found == {-1: 11} | dict.fromkeys(range(6000), 1)
