@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +33,26 @@ def build_session(master: str | None = None, app_name: str = "cellsight", **conf
     return builder.getOrCreate()
 
 
+@contextmanager
+def _few_for_each_core(spark: SparkSession, key: str) -> Iterator[None]:
+    """A setting that counts tasks is at most four times the number of cores meanwhile."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Many files or folders are listed in a few tasks for each core meanwhile.
+
+    Spark otherwise starts a task for each of them, up to 10,000, which takes
+    far longer than the listing itself.
+    """
+    return _few_for_each_core(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

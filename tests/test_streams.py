@@ -51,3 +51,23 @@ def test_upserts_write_changes_only_and_keep_few_folders(spark):
     assert written < 12 * 501 * 3
     found = {r.key: r.n for r in read_upserted(spark, root, rows.schema, ["key"], latest).collect()}
     assert found == {-1: 11} | dict.fromkeys(range(6000), 1)
+
+
+def _land(folder, files):
+    """Raw files with these lines, all made up for the test."""
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.writelines(f"{line}\n" for line in lines)
+
+
+def test_streams_list_files_in_few_tasks(spark):
+    """A running stream lists its files in four tasks for each core at most; the session's own setting stays."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _land(f"{work}/landing", {"data-gw00a-202403040000.json": ["1,2"]})
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, seen = spark.conf.get(key), []
+    lines = jobs.raw_line_stream(spark, f"{work}/landing").writeStream.option("checkpointLocation", f"{work}/checkpoint")
+    jobs._run(spark, lines.foreachBatch(lambda batch, _: seen.append(int(batch.sparkSession.conf.get(key)))))
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before
