@@ -71,3 +71,18 @@ def test_streams_list_files_in_few_tasks(spark):
     jobs._run(spark, lines.foreachBatch(lambda batch, _: seen.append(int(batch.sparkSession.conf.get(key)))))
     assert seen == [4 * spark.sparkContext.defaultParallelism]
     assert spark.conf.get(key) == before
+
+
+def test_reject_counts_grow_without_state(spark):
+    """Each of three files is a batch of its own; a second run finds one more file."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kept, bad = "1,10000000000,1,1,TAU,1,1,4G,1,2024-03-04 00:01:00,1-1", "1,10000000000,1,1,TAU,1,1,4G,1,yesterday,1-1"
+    _land(f"{work}/landing", {"a.json": [kept, kept, bad], "b.json": [kept], "c.json": [bad]})
+    paths = jobs.StreamPaths(f"{work}/landing", f"{work}/checkpoint", f"{work}/output")
+    jobs.reject_monitor_stream(spark, paths, max_files_per_trigger=1)
+    assert {tuple(r) for r in jobs.read_reject_monitor(spark, paths.output).collect()} == {("kept", 3), ("bad_time", 2), ("too_few_fields", 0)}
+    with open(f"{work}/landing/d.json", "w", encoding="utf-8") as file:
+        file.write("1,2\n")
+    jobs.reject_monitor_stream(spark, paths, max_files_per_trigger=1)
+    assert {tuple(r) for r in jobs.read_reject_monitor(spark, paths.output).collect()} == {("kept", 3), ("bad_time", 2), ("too_few_fields", 1)}
+    assert not os.path.exists(f"{paths.checkpoint}/state")
