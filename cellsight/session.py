@@ -53,6 +53,15 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return _few_for_each_core(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism")
 
 
+def few_shuffle_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffles have a few partitions for each core meanwhile.
+
+    This is for streams: each partition of their state saves files of its own
+    with every batch, however little has changed.
+    """
+    return _few_for_each_core(spark, "spark.sql.shuffle.partitions")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -73,6 +73,26 @@ def test_streams_list_files_in_few_tasks(spark):
     assert spark.conf.get(key) == before
 
 
+def test_stream_state_has_few_parts_and_saves_changes(spark):
+    """A session with 100 shuffle partitions and few cores gets four parts of state for each core."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    line = "1,10000000000,1,1,TAU,1,1,4G,1,2024-03-04 00:01:00,1-1"
+    _land(f"{work}/landing", {"data-gw00a-202403040000.json": [line, line]})
+    paths = jobs.StreamPaths(f"{work}/landing", f"{work}/checkpoint", f"{work}/output")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100")
+    try:
+        jobs.dedup_lines_stream(spark, paths)
+        assert spark.conf.get(key) == "100"
+    finally:
+        spark.conf.set(key, before)
+    assert jobs.read_flat_output(spark, paths.output).count() == 1
+    parts = [name for name in os.listdir(f"{paths.checkpoint}/state/0") if name.isdigit()]
+    assert len(parts) == 4 * spark.sparkContext.defaultParallelism
+    assert all(os.path.exists(f"{paths.checkpoint}/state/0/{part}/1.changelog") for part in parts)
+
+
 def test_reject_counts_grow_without_state(spark):
     """Each of three files is a batch of its own; a second run finds one more file."""
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
